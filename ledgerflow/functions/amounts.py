@@ -38,8 +38,9 @@ def growth(x: Column, prior: Column) -> Column:
 
 
 def _two_decimals(x: Column) -> Column:
-    # format_number rounds half-even on the stored binary value, like Python's %.2f.
-    return F.regexp_replace(F.format_number(x, "0.00"), ",", "")
+    # The pattern form rounds half-even on the exact stored binary value, like Python's
+    # '%.2f' (2.675 is stored just below 2.675 and gives 2.67), and has no grouping.
+    return F.call_function("format_number", x, F.lit("0.00"))
 
 
 def money_text(x: Column | str) -> Column:

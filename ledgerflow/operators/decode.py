@@ -8,28 +8,22 @@ object gives a row of nulls, so a bad message never fails the job or shifts colu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions import json_fields as jf
 
 
-def statement_columns(value: Column, kind: str) -> list[Column]:
-    """The schema columns of ``kind`` decoded from the JSON text column ``value``."""
-    v = jf.parse(value)
-    obj = F.when(jf.is_object(v), v)
-    cols = []
-    for f in schemas.SCHEMAS[kind].fields:
-        if kind == schemas.CASH_FLOW and f.name == "fillingDate":
-            # Both spellings of the filing date arrive; the schema's own wins when present.
-            has_own = jf.member(obj, "fillingDate").isNotNull()
-            col = F.when(has_own, jf.strict_field(obj, "fillingDate", f.dataType)).otherwise(
-                jf.strict_field(obj, "filingDate", f.dataType))
-        else:
-            col = jf.strict_field(obj, f.name, f.dataType)
-        cols.append(col.alias(f.name))
-    return cols
+def source_keys(kind: str, name: str) -> tuple[str, ...]:
+    """JSON keys that feed a schema field; cash flow accepts both filing-date spellings."""
+    if kind == schemas.CASH_FLOW and name == "fillingDate":
+        return ("fillingDate", "filingDate")
+    return (name,)
+
+
+def statement_fields(kind: str):
+    return [(f.name, f.dataType, source_keys(kind, f.name)) for f in schemas.SCHEMAS[kind].fields]
 
 
 def topic_rows(messages: DataFrame, topic: str) -> DataFrame:
@@ -37,11 +31,16 @@ def topic_rows(messages: DataFrame, topic: str) -> DataFrame:
     return messages.filter(F.col("topic") == F.lit(topic))
 
 
+def decode_values(rows: DataFrame, kind: str, keep: tuple[str, ...] = ("kpartition", "koffset"),
+                  value: str = "value") -> DataFrame:
+    """``keep`` columns, then the kind's schema columns decoded from the JSON in ``value``."""
+    return jf.decode_object_fields(rows, value, keep, statement_fields(kind))
+
+
 def decode_statements(messages: DataFrame, kind: str, keep: tuple[str, ...] = ("kpartition", "koffset"),
                       topic: str | None = None) -> DataFrame:
     """One row per message of the kind's topic: ``keep`` columns, then the schema columns."""
-    rows = topic_rows(messages, topic or schemas.TOPICS[kind])
-    return rows.select(*[F.col(c) for c in keep], *statement_columns(F.col("value"), kind))
+    return decode_values(topic_rows(messages, topic or schemas.TOPICS[kind]), kind, keep)
 
 
 def decode_income(messages: DataFrame, **kw) -> DataFrame:
