@@ -16,21 +16,24 @@ from pyspark.sql import functions as F
 def valid_trades(ticks: DataFrame) -> DataFrame:
     """Trades with a usable price, dated by the UTC day of their trade time."""
     return (ticks.where(F.col("price").isNotNull() & (F.col("price") != 0))
-            .select("tick_id", "symbol", "ts", "price", "size",
-                    F.to_date(F.col("ts")).alias("trade_date")))
+            .select(*TRADE_FIELDS, F.to_date(F.col("ts")).alias("trade_date")))
+
+
+# A redelivered trade repeats its id and every value; only its arrival time differs. Ids
+# alone are not unique, so a trade is identified by the whole record.
+TRADE_FIELDS = ["tick_id", "symbol", "ts", "price", "size", "venue"]
 
 
 def unique_trades(trades: DataFrame) -> DataFrame:
-    """One row per trade id; a redelivered copy carries the same values."""
-    return trades.groupBy("symbol", "trade_date", "tick_id").agg(
-        F.max("ts").alias("ts"), F.max("price").alias("price"), F.max("size").alias("size"))
+    """One row per distinct trade record, so redelivered copies count once."""
+    return trades.select("symbol", "trade_date", *[c for c in TRADE_FIELDS if c != "symbol"]).distinct()
 
 
 def closes_from_trades(trades: DataFrame) -> DataFrame:
-    """Close (last trade by time, ties by greater tick id), trade count and volume per day."""
+    """Close (last trade by time, ties by greater tick id), distinct trade ids and volume per day."""
     return trades.groupBy("symbol", "trade_date").agg(
         F.max_by(F.col("price"), F.struct("ts", "tick_id")).alias("close"),
-        F.count(F.lit(1)).alias("n_trades"),
+        F.count_distinct("tick_id").alias("n_trades"),
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"))
 
 

@@ -37,8 +37,13 @@ def apply_batch(batch: DataFrame, trades_dir: str, closes_dir: str) -> None:
     try:
         days = fresh.select("trade_date").distinct()
         if _exists(spark, trades_dir):
-            stored = spark.read.parquet(trades_dir)
-            new = fresh.join(stored.select("trade_date", "tick_id"), ["trade_date", "tick_id"], "left_anti")
+            stored = spark.read.parquet(trades_dir).alias("s")
+            same = [F.col("f.trade_date") == F.col("s.trade_date")] + [
+                F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in prices.TRADE_FIELDS]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            new = fresh.alias("f").join(stored, cond, "left_anti")
         else:
             new = fresh
         new.write.mode("append").partitionBy("trade_date").parquet(trades_dir)

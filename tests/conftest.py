@@ -1,6 +1,10 @@
 import os
 import sys
 import tempfile
+import time
+
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 
