@@ -120,36 +120,47 @@ BALANCE_KEEP = ["totalDebt", "totalStockholdersEquity", "totalAssets"]
 CASH_KEEP = ["operatingCashFlow", "capitalExpenditure", "freeCashFlow", "netIncome"]
 
 
-def _latest_kind(messages: DataFrame, kind: str, amounts: list[str]) -> DataFrame:
+def _kind_rows(messages: DataFrame, kind: str, amounts: list[str], prefix: str) -> DataFrame:
     rows = normalized(cleaned_statements(messages, kind), kind)
-    rows = rows.drop("symbol").withColumnRenamed("symbol_t", "symbol")
-    cols = ["fiscal_year", "quarter", *VERSION_ORDER, *amounts]
-    return latest_filings(rows, group=("symbol", "qidx"), columns=cols)
+    return rows.where(F.col("symbol_t").isNotNull() & F.col("qidx").isNotNull()).select(
+        F.col("symbol_t").alias("symbol"), "qidx", "topic", *VERSION_ORDER,
+        *[F.col(a).alias(prefix + a) for a in amounts])
 
 
 def master_table(messages: DataFrame) -> DataFrame:
-    """One row per (symbol, qidx) found in any statement kind, with presence flags."""
-    inc = _latest_kind(messages, schemas.INCOME, INCOME_KEEP).select(
-        "symbol", "qidx", F.col("fiscal_year").alias("fy_i"), F.col("quarter").alias("q_i"),
-        F.lit(True).alias("has_income"), *INCOME_KEEP)
-    bal = _latest_kind(messages, schemas.BALANCE, BALANCE_KEEP).select(
-        "symbol", "qidx", F.col("fiscal_year").alias("fy_b"), F.col("quarter").alias("q_b"),
-        F.lit(True).alias("has_balance"), *BALANCE_KEEP)
-    cash = _latest_kind(messages, schemas.CASH_FLOW, CASH_KEEP).select(
-        "symbol", "qidx", F.col("fiscal_year").alias("fy_c"), F.col("quarter").alias("q_c"),
-        F.lit(True).alias("has_cash"), "operatingCashFlow", "capitalExpenditure", "freeCashFlow",
-        F.col("netIncome").alias("cf_netIncome"))
-    joined = inc.join(bal, ["symbol", "qidx"], "full_outer").join(cash, ["symbol", "qidx"], "full_outer")
-    return joined.select(
+    """One row per (symbol, qidx) found in any statement kind, with presence flags.
+
+    The three kinds are stacked and reduced by a single aggregate keyed on (symbol, qidx):
+    per kind, ``max_by`` picks the newest filing using an ordering that is null for the other
+    kinds' rows (and so ignores them). That is one shuffle for the whole table, with
+    republished copies combined on the map side first.
+    """
+    parts = {schemas.INCOME: ("i_", INCOME_KEEP), schemas.BALANCE: ("b_", BALANCE_KEEP),
+             schemas.CASH_FLOW: ("c_", CASH_KEEP)}
+    stacked = None
+    for kind, (prefix, keep) in parts.items():
+        rows = _kind_rows(messages, kind, keep, prefix)
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    aggs = []
+    for kind, (prefix, keep) in parts.items():
+        mine = F.col("topic") == F.lit(schemas.TOPICS[kind])
+        aggs.append(F.max_by(F.struct(*[F.col(prefix + a) for a in keep]), F.when(mine, order)).alias(prefix))
+        aggs.append(F.max(mine).alias("has_" + prefix))
+    best = stacked.groupBy("symbol", "qidx").agg(*aggs)
+    return best.select(
         "symbol", "qidx",
         F.floor(F.col("qidx") / 4).cast("int").alias("fiscal_year"),
         (F.col("qidx") % 4 + 1).cast("int").alias("quarter"),
-        F.coalesce("has_income", F.lit(False)).alias("has_income"),
-        F.coalesce("has_balance", F.lit(False)).alias("has_balance"),
-        F.coalesce("has_cash", F.lit(False)).alias("has_cash"),
-        "revenue", "operatingIncome", "netIncome", "eps", "totalDebt", "totalStockholdersEquity",
-        "operatingCashFlow", "capitalExpenditure", "freeCashFlow", "cf_netIncome", "grossProfit",
-        "totalAssets")
+        F.coalesce(F.col("has_i_"), F.lit(False)).alias("has_income"),
+        F.coalesce(F.col("has_b_"), F.lit(False)).alias("has_balance"),
+        F.coalesce(F.col("has_c_"), F.lit(False)).alias("has_cash"),
+        *[F.col("i_." + "i_" + a).alias(a) for a in ["revenue", "operatingIncome", "netIncome", "eps"]],
+        *[F.col("b_." + "b_" + a).alias(a) for a in ["totalDebt", "totalStockholdersEquity"]],
+        *[F.col("c_." + "c_" + a).alias(a) for a in ["operatingCashFlow", "capitalExpenditure", "freeCashFlow"]],
+        F.col("c_.c_netIncome").alias("cf_netIncome"),
+        F.col("i_.i_grossProfit").alias("grossProfit"),
+        F.col("b_.b_totalAssets").alias("totalAssets"))
 
 
 MASTER_COLUMNS = ["symbol", "qidx", "fiscal_year", "quarter", "has_income", "has_balance", "has_cash",

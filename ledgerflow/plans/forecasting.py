@@ -84,9 +84,20 @@ def _fitted(spark: SparkSession, data_dir: str, num_trees: int = 200):
     return split, models
 
 
+PREDICTION_DDL = ("symbol string, fiscalYear string, period string, target string, actual double, "
+                  "predicted double")
+
+
 def forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-row predictions of the three pooled forests."""
-    split, models = _fitted(spark, data_dir)
+    """Test-row predictions of the three pooled forests.
+
+    With no model rows at all there is nothing to predict and the result is empty; test rows
+    without any training row are an error.
+    """
+    split = _split(spark, data_dir).cache()
+    if split.isEmpty():
+        return spark.createDataFrame([], PREDICTION_DDL)
+    models = forecast.fit_forests(split.where(~F.col("is_test")))
     return forecast.forest_regression(split, models)
 
 

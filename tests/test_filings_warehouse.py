@@ -114,3 +114,23 @@ def test_latest_filings_is_idempotent(spark, planted_dir):
                                      columns=["kpartition", "koffset", "accepted_at", "published_at"])
     assert sorted(once.drop("n_versions").collect()) == sorted(twice.drop("n_versions").collect())
     assert once.where(F.col("n_versions") == 2).count() > 0
+
+
+def test_master_table_combines_latest_filings(spark, planted_dir):
+    from ledgerflow.sources import tables
+    m = warehouse.master_table(tables.messages(spark, planted_dir))
+    rows = m.collect()
+    assert len(rows) == 6 * 12 and all(r["has_income"] and r["has_balance"] and r["has_cash"] for r in rows)
+    expected = {}
+    for topic, _, _, key, value, _ in builders.planted_messages():
+        obj = json.loads(value)
+        q = 4 * int(obj["fiscalYear"]) + int(obj["period"][1]) - 1
+        if topic == "fin.income":
+            expected[(key, q, "revenue")] = obj["revenue"]
+        if topic == "fin.cashflow":
+            expected[(key, q, "cf")] = obj["netIncome"]
+            expected[(key, q, "fcf")] = obj["freeCashFlow"]
+    for r in rows:
+        assert r["revenue"] == expected[(r["symbol"], r["qidx"], "revenue")]
+        assert r["cf_netIncome"] == expected[(r["symbol"], r["qidx"], "cf")]
+        assert r["freeCashFlow"] == expected[(r["symbol"], r["qidx"], "fcf")]
