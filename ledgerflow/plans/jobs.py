@@ -3,7 +3,9 @@ nightly refresh. Output goes to new folders under the session's checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -12,6 +14,8 @@ from ledgerflow.plans import ingestion
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources import catalog, files, tables, topic_log
 
+log = logging.getLogger(__name__)
+
 
 def consume(messages: DataFrame, kind: str, snapshot_dir: str, single_part: bool = False) -> DataFrame:
     """Replay the kind's topic, decode every message and overwrite the snapshot folder.
@@ -20,8 +24,9 @@ def consume(messages: DataFrame, kind: str, snapshot_dir: str, single_part: bool
     read once. Returns the decoded rows in schema order.
     """
     rows = decode.decode_statements(messages, kind, keep=())
-    observed = rows.observe(f"consume_{kind}", F.count(F.lit(1)).alias("rows"))
-    files.write_snapshot(observed, snapshot_dir, single_part)
+    seen = Observation(f"consume_{kind}")
+    files.write_snapshot(rows.observe(seen, F.count(F.lit(1)).alias("rows")), snapshot_dir, single_part)
+    log.info("%s snapshot %s: %d rows, %d columns", kind, snapshot_dir, seen.get["rows"], len(rows.columns))
     return rows
 
 
