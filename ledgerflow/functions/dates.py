@@ -46,5 +46,5 @@ def int_year(text: Column) -> Column:
 
 
 def quarter_index(year: Column, quarter: Column) -> Column:
-    """4 * year + quarter - 1, so consecutive quarters differ by one."""
-    return year * 4 + quarter - 1
+    """4 * year + quarter - 1, so consecutive quarters differ by one; null on overflow."""
+    return F.try_add(F.try_multiply(year, F.lit(4)), quarter - 1)

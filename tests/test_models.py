@@ -101,3 +101,13 @@ def test_forecast_confidence_amount(spark):
     scores = spark.createDataFrame([("A", 3, 0.75)], "symbol string, qidx int, p_up double")
     r = suite.forecast_confidence(scores, frame).first()
     assert r["amount"] == pytest.approx(100 + 0.75 * 10 + 0.25 * -10) and r["confidence"] == 0.75
+
+
+@pytest.mark.parametrize("model", [classifiers.forest_classifier, classifiers.logistic_regression,
+                                   neighbors.exact_knn, trees.extra_trees])
+def test_scores_do_not_depend_on_input_partitioning(clusters, model):
+    frame = clusters[0]
+    a = {(r["symbol"], r["qidx"]): r["p_up"] for r in model(frame).collect()}
+    b = {(r["symbol"], r["qidx"]): r["p_up"] for r in model(frame.repartition(5)).collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-12) for k in a)
