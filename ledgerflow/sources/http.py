@@ -51,7 +51,7 @@ class OfflineTransport:
 
 
 FETCH_SCHEMA = "kind string, symbol string, period string, path string, attempt int, " \
-               "fetched_at timestamp, status int, body string, error string"
+               "wait_before double, fetched_at timestamp, status int, body string, error string"
 
 
 def fetch(requests: DataFrame, transport, partitions: int = 8, min_interval: float = 2.0,
@@ -71,6 +71,7 @@ def fetch(requests: DataFrame, transport, partitions: int = 8, min_interval: flo
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
+                wait = 0.0
                 for attempt in range(1, max_attempts + 1):
                     if last is not None and per_partition > 0:
                         pause = per_partition - (time.monotonic() - last)
@@ -78,16 +79,34 @@ def fetch(requests: DataFrame, transport, partitions: int = 8, min_interval: flo
                             sleep(pause)
                     last = time.monotonic()
                     status, body, error = transport.get(row.path)
-                    out.append((row.kind, row.symbol, row.period, row.path, attempt,
+                    out.append((row.kind, row.symbol, row.period, row.path, attempt, wait,
                                 datetime.now(timezone.utc), status, body, error))
                     failed = error is not None and status is None
                     if retry_on_status:
                         failed = failed or status != 200
                     if not failed or attempt == max_attempts:
                         break
-                    sleep(waits[min(attempt - 1, len(waits) - 1)])
-            yield pd.DataFrame(out, columns=["kind", "symbol", "period", "path", "attempt",
+                    wait = waits[min(attempt - 1, len(waits) - 1)]
+                    sleep(wait)
+            yield pd.DataFrame(out, columns=["kind", "symbol", "period", "path", "attempt", "wait_before",
                                              "fetched_at", "status", "body", "error"])
 
     cols = requests.select("kind", "symbol", F.col("period").cast("string"), "path")
     return cols.repartition(partitions).mapInPandas(run, FETCH_SCHEMA)
+
+
+def fetch_profiles(symbols: DataFrame, transport, partitions: int = 8, min_interval: float = 0.0,
+                   sleep=time.sleep) -> DataFrame:
+    """Look up each distinct symbol's market profile once, landing every attempt.
+
+    A network error is retried up to 3 attempts with waits of 1 s and 2 s; any reply, even
+    an empty or non-array one, ends the lookup. Blank symbols are never sent. The result has
+    the columns of the landed profile table, so it feeds the same outcome reduction.
+    """
+    wanted = (symbols.select("symbol").where(F.col("symbol").isNotNull() & (F.trim("symbol") != ""))
+              .distinct())
+    requests = wanted.select(F.lit("profile").alias("kind"), "symbol", F.lit(None).cast("string").alias("period"),
+                             F.concat(F.lit("/stable/profile?symbol="), F.url_encode("symbol")).alias("path"))
+    landed = fetch(requests, transport, partitions=partitions, min_interval=min_interval, max_attempts=3,
+                   waits=(1.0, 2.0), sleep=sleep)
+    return landed.select("symbol", "attempt", "wait_before", "fetched_at", "status", "error", "body")

@@ -103,3 +103,37 @@ def test_csv_sinks_and_catalog(spark):
     df.write.parquet(f"{d}/t")
     catalog.register_table(spark, "testdb.some_table", f"{d}/t", df.schema)
     assert spark.table("TESTDB.Some_Table").count() == 1
+
+
+class ScriptedTransport:
+    """Replays made-up replies per request path: 'fail' raises a network error."""
+
+    def __init__(self, script):
+        self.script = script
+        self.calls = {}
+
+    def get(self, path):
+        n = self.calls.get(path, 0)
+        self.calls[path] = n + 1
+        step = self.script.get(path, ["[]"])[min(n, len(self.script.get(path, ["[]"])) - 1)]
+        if step == "fail":
+            return None, None, "ConnectionError: made up"
+        return 200, step, None
+
+
+def test_profile_lookup_retries_only_network_errors(spark):
+    from ledgerflow.operators import reports
+    from ledgerflow.sources import http
+    good = '[{"marketCap": 5000000000000, "price": 12.5}]'
+    script = {"/stable/profile?symbol=A": ["fail", "fail", good], "/stable/profile?symbol=B": ["fail"],
+              "/stable/profile?symbol=C": ["[]"]}
+    symbols = spark.createDataFrame([("A",), ("B",), ("C",), (" ",), ("A",)], "symbol string")
+    landed = http.fetch_profiles(symbols, ScriptedTransport(script), partitions=2, sleep=lambda s: None).cache()
+    attempts = {}
+    for r in landed.collect():
+        attempts.setdefault(r["symbol"], []).append((r["attempt"], r["wait_before"]))
+    assert sorted(attempts["A"]) == [(1, 0.0), (2, 1.0), (3, 2.0)]
+    assert len(attempts["B"]) == 3 and len(attempts["C"]) == 1 and " " not in attempts
+    out = {r["symbol"]: r for r in reports.profile_outcomes(landed).collect()}
+    assert out["A"]["current_market_cap"] == "5000000000000" and out["A"]["current_price"] == 12.5
+    assert out["B"]["current_market_cap"] is None and out["C"]["current_price"] is None
