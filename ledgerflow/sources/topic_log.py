@@ -2,8 +2,8 @@
 
 Appends go to a new segment folder through Spark's file commit protocol, so a retried task
 neither loses nor doubles messages. Offsets continue each (topic, partition) from the
-current maximum and are numbered in a fixed order of the source rows, so recomputing a
-segment gives the same offsets. A broker can take the place of the folder through Spark's
+current maximum and are numbered in a fixed order of the source rows from a checkpointed
+layout, so recomputing a segment gives the same offsets. A broker can take the place of the folder through Spark's
 ``kafka`` sink with the same columns.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.session import checkpoint_root
 
 LOG_COLUMNS = [f.name for f in schemas.MESSAGE_SCHEMA.fields]
 
@@ -31,17 +32,39 @@ def replay(log: DataFrame, topic: str) -> DataFrame:
 
 def assign_offsets(new: DataFrame, existing: DataFrame | None, partitions: int,
                    order: list[str]) -> DataFrame:
-    """Give new messages a partition (hash of the key) and the next offsets in it."""
+    """Give new messages a partition (hash of the key) and the next offsets in it.
+
+    Offsets are dense per (topic, partition), continue from the existing maximum and follow
+    ``order``. No single task sees a whole topic partition: the rows are range-partitioned and
+    sorted, checkpointed (so a recomputed stage sees the same layout), and each Spark
+    partition's run of rows per (topic, partition) is counted. Those run lengths, a table of
+    at most Spark partitions x topic partitions rows, give every run its starting offset,
+    and a row's offset is that start plus its position in the run.
+    """
+    spark = new.sparkSession
+    checkpoint_root(spark)
+    keys = ["topic", "kpartition", *order]
     keyed = new.withColumn("kpartition", F.when(F.col("key").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int"))
-    w = Window.partitionBy("topic", "kpartition").orderBy(*order)
-    numbered = keyed.withColumn("_n", F.row_number().over(w) - 1)
+    n_parts = max(1, spark.sparkContext.defaultParallelism)
+    ordered = (keyed.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mono", F.monotonically_increasing_id())
+               .checkpoint())
+    runs = (ordered.groupBy("topic", "kpartition", "_pid")
+            .agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    before = Window.partitionBy("topic", "kpartition").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if existing is not None:
         base = existing.groupBy("topic", "kpartition").agg((F.max("koffset") + 1).alias("_base"))
-        numbered = numbered.join(base, ["topic", "kpartition"], "left")
+        runs = runs.join(base, ["topic", "kpartition"], "left")
     else:
-        numbered = numbered.withColumn("_base", F.lit(0).cast("bigint"))
-    return numbered.withColumn("koffset", (F.coalesce("_base", F.lit(0)) + F.col("_n")).cast("bigint"))
+        runs = runs.withColumn("_base", F.lit(0).cast("bigint"))
+    runs = runs.select("topic", "kpartition", "_pid", "_first",
+                       (F.coalesce("_base", F.lit(0)) + F.col("_start")).alias("_run_start"))
+    numbered = ordered.join(F.broadcast(runs), ["topic", "kpartition", "_pid"])
+    offset = F.col("_run_start") + F.col("_mono") - F.col("_first")
+    return numbered.withColumn("koffset", offset.cast("bigint")).drop("_pid", "_mono", "_first", "_run_start")
 
 
 def append(new: DataFrame, log_dir: str, existing: DataFrame | None = None, partitions: int = 6,

@@ -137,3 +137,17 @@ def test_profile_lookup_retries_only_network_errors(spark):
     out = {r["symbol"]: r for r in reports.profile_outcomes(landed).collect()}
     assert out["A"]["current_market_cap"] == "5000000000000" and out["A"]["current_price"] == 12.5
     assert out["B"]["current_market_cap"] is None and out["C"]["current_price"] is None
+
+
+def test_offsets_are_dense_per_partition_over_many_tasks(spark):
+    rows = [(i, o, "fin.income", f"K{i % 13}", "{}") for i in range(300) for o in range(2)]
+    new = spark.createDataFrame(rows, "reply_id bigint, ordinal int, topic string, key string, value string")
+    existing = spark.createDataFrame([("fin.income", p, 9) for p in range(3)], "topic string, kpartition int, koffset bigint")
+    out = topic_log.assign_offsets(new.repartition(7), existing, 3, ["reply_id", "ordinal"]).collect()
+    by_part = {}
+    for r in out:
+        by_part.setdefault(r["kpartition"], []).append((r["reply_id"], r["ordinal"], r["koffset"]))
+    assert sum(len(v) for v in by_part.values()) == 600
+    for part, v in by_part.items():
+        v.sort()
+        assert [o for _, _, o in v] == list(range(10, 10 + len(v)))
