@@ -54,7 +54,7 @@ def test_exact_knn_matches_brute_force(spark):
     y = rng.integers(0, 2, size=50)
     sx = rng.normal(size=(12, 8))
     frame = frame_from(spark, x, y, sx)
-    got = {r["qidx"]: r["p_up"] for r in neighbors.exact_knn(frame, k=5, block_rows=16).collect()}
+    got = {r["qidx"]: r["p_up"] for r in neighbors.exact_knn(frame, k=5, train_block=16, scored_block=4).collect()}
     keys = [(f"S{i % 7}", 1000 + i) for i in range(50)]
     for j, s in enumerate(sx):
         d = np.sqrt(((x - s) ** 2).sum(axis=1))
