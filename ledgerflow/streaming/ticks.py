@@ -1,8 +1,8 @@
 """Daily closes maintained from the trade stream, exactly once, late trades included.
 
-Each micro-batch appends only trades whose id is not yet stored (an anti-join against the
-stored trades of the same days, partition-pruned by day), then recomputes the closes of
-every day the batch touched and overwrites just those day partitions. Re-running a batch
+Each micro-batch appends only trades not yet stored (an anti-join against the stored trades
+of the same days, whose folders are selected by a partition filter), then recomputes the
+closes of every day the batch touched and overwrites just those day partitions. Re-running a batch
 after a failure is harmless: its trades are already stored and its days are recomputed to
 the same values. No watermark is used, so a trade arriving days late still updates its day.
 """
@@ -35,9 +35,13 @@ def apply_batch(batch: DataFrame, trades_dir: str, closes_dir: str) -> None:
     spark = batch.sparkSession
     fresh = prices.unique_trades(prices.valid_trades(batch)).cache()
     try:
-        days = fresh.select("trade_date").distinct()
+        # The batch's distinct trading days: at most one per calendar day, so a small list.
+        days = [r["trade_date"] for r in fresh.select("trade_date").distinct().collect()]
+        if not days:
+            return
+        touched = F.col("trade_date").isin(days)
         if _exists(spark, trades_dir):
-            stored = spark.read.parquet(trades_dir).alias("s")
+            stored = spark.read.parquet(trades_dir).where(touched).alias("s")
             same = [F.col("f.trade_date") == F.col("s.trade_date")] + [
                 F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in prices.TRADE_FIELDS]
             cond = same[0]
@@ -47,8 +51,7 @@ def apply_batch(batch: DataFrame, trades_dir: str, closes_dir: str) -> None:
         else:
             new = fresh
         new.write.mode("append").partitionBy("trade_date").parquet(trades_dir)
-        stored = spark.read.parquet(trades_dir).join(F.broadcast(days) if False else days, "trade_date", "left_semi")
-        closes = prices.closes_from_trades(stored)
+        closes = prices.closes_from_trades(spark.read.parquet(trades_dir).where(touched))
         (closes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_date").parquet(closes_dir))
     finally:
