@@ -79,12 +79,19 @@ EXTERNAL_NAMES = {schemas.INCOME: "income_statements", schemas.BALANCE: "balance
 
 
 def external_tables(spark: SparkSession, data_dir: str, database: str = "finance") -> DataFrame:
-    """Snapshot the three statement kinds as multi-part CSV and register tables over them."""
+    """Snapshot the three statement kinds as multi-part CSV and register tables over them.
+
+    Parts follow the data's own partitioning (at least two, so every reader must skip a header
+    in each part); counting through the tables shows that no header line is read as a row.
+    """
     msgs = tables.messages(spark, data_dir)
     counts = []
     for kind, name in EXTERNAL_NAMES.items():
         path = fresh_dir(spark, f"{name}-csv")
-        files.write_snapshot(decode.decode_statements(msgs, kind, keep=()).repartition(3), path)
+        rows = decode.decode_statements(msgs, kind, keep=())
+        if rows.rdd.getNumPartitions() < 2:
+            rows = rows.repartition(2)
+        files.write_snapshot(rows, path)
         t = catalog.register_table(spark, f"{database}.{name}", path, schemas.SCHEMAS[kind], fmt="csv",
                                    options={"header": "true"})
         counts.append(t.agg(F.count(F.lit(1)).alias("n_rows")).select(
