@@ -1,7 +1,7 @@
 """Fixed schemas of the three statement kinds and the topic layout.
 
-Field names and their order are part of the data contract with the market-data
-service, including the cash-flow spellings ``fillingDate`` and ``...Activites``.
+Field names and their order are fixed by the market-data service's message format,
+including the cash-flow spellings ``fillingDate`` and ``...Activites``.
 """
 
 from __future__ import annotations
