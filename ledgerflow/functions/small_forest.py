@@ -51,12 +51,18 @@ class SmallForest:
         self.trees: list = []
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> "SmallForest":
+        """Grow one tree per bootstrap sample. A tree depends only on the multiset of rows
+        drawn, and short series repeat multisets often, so equal draws reuse one tree."""
         rng = np.random.default_rng(self.seed)
         n = len(y)
+        grown: dict[tuple, object] = {}
         self.trees = []
         for _ in range(self.n_trees):
-            idx = rng.integers(0, n, size=n)
-            self.trees.append(_grow(x[idx], y[idx]))
+            idx = np.sort(rng.integers(0, n, size=n))
+            key = tuple(idx.tolist())
+            if key not in grown:
+                grown[key] = _grow(x[idx], y[idx])
+            self.trees.append(grown[key])
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
