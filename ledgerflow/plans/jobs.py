@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -20,13 +20,14 @@ log = logging.getLogger(__name__)
 def consume(messages: DataFrame, kind: str, snapshot_dir: str, single_part: bool = False) -> DataFrame:
     """Replay the kind's topic, decode every message and overwrite the snapshot folder.
 
-    Row and column counts are gathered by an ``observe`` during the write, so the topic is
-    read once. Returns the decoded rows in schema order.
+    The row count is taken from the written snapshot (a count over its records, which reads
+    no column values) and logged with the column count. Returns the decoded rows in schema
+    order.
     """
     rows = decode.decode_statements(messages, kind, keep=())
-    seen = Observation(f"consume_{kind}")
-    files.write_snapshot(rows.observe(seen, F.count(F.lit(1)).alias("rows")), snapshot_dir, single_part)
-    log.info("%s snapshot %s: %d rows, %d columns", kind, snapshot_dir, seen.get["rows"], len(rows.columns))
+    files.write_snapshot(rows, snapshot_dir, single_part)
+    written = files.read_snapshot(messages.sparkSession, snapshot_dir, schemas.SCHEMAS[kind]).count()
+    log.info("%s snapshot %s: %d rows, %d columns", kind, snapshot_dir, written, len(rows.columns))
     return rows
 
 
