@@ -30,6 +30,13 @@ def build_session(app_name: str = "ledgerflow", master: str | None = None,
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: all times in the data are UTC, and derived dates,
+    day folders and parsed timestamps are defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

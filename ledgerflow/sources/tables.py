@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.session import use_utc
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet dataset ``name`` under ``data_dir``; filters and projections push down.
@@ -11,8 +13,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     All times in the data are UTC and every derived date, day folder and parsed timestamp is
     defined in UTC, so the session time zone is pinned to UTC here, where every job starts.
     """
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import prices
+from ledgerflow.session import use_utc
 
 TICK_SCHEMA = T.StructType([
     T.StructField("tick_id", T.LongType()), T.StructField("symbol", T.StringType()),
@@ -61,6 +62,7 @@ def apply_batch(batch: DataFrame, trades_dir: str, closes_dir: str) -> None:
 def run_daily_closes(spark: SparkSession, ticks_source: str, out_dir: str, checkpoint: str,
                      glob: str = "price_ticks.parquet", max_files: int | None = None) -> DataFrame:
     """Run the stream until every available tick file is processed; return the closes."""
+    use_utc(spark)
     reader = spark.readStream.schema(TICK_SCHEMA).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

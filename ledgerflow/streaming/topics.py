@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
+from ledgerflow.session import use_utc
 from ledgerflow.functions import json_fields as jf
 from ledgerflow.operators import decode
 
@@ -26,6 +27,7 @@ COMPANY_FIELDS = [(c, T.StringType(), (c,)) for c in schemas.COMPANY_COLUMNS]
 
 def message_stream(spark: SparkSession, source: str, glob: str = "market_messages.parquet",
                    max_files: int | None = None) -> DataFrame:
+    use_utc(spark)
     reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
