@@ -53,7 +53,8 @@ def apply_batch(batch: DataFrame, trades_dir: str, closes_dir: str) -> None:
             new = fresh
         new.write.mode("append").partitionBy("trade_date").parquet(trades_dir)
         closes = prices.closes_from_trades(spark.read.parquet(trades_dir).where(touched))
-        (closes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Closes are one row per symbol and day, so one file per day folder is enough.
+        (closes.repartition("trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_date").parquet(closes_dir))
     finally:
         fresh.unpersist()
