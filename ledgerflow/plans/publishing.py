@@ -13,7 +13,7 @@ from ledgerflow import schemas
 from ledgerflow.functions import amounts
 from ledgerflow.functions.small_forest import SmallForest
 from ledgerflow.operators import (analysts, decode, features, filings, forecast, outputs, replies as rp,
-                                  reports, suite, warehouse)
+                                  reports, warehouse)
 from ledgerflow.plans import forecasting, modelling
 from ledgerflow.session import fresh_dir
 from ledgerflow.sources import tables

@@ -5,7 +5,6 @@ import math
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.plans import forecasting, jobs, publishing
 from tests import builders

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import classifiers, neighbors, suite, trees
 

@@ -5,9 +5,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
 
-from ledgerflow import schemas
 from ledgerflow.operators import prices, replies as rp
 from ledgerflow.sources import catalog, files, topic_log
 from ledgerflow.streaming import ticks, topics
