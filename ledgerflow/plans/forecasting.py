@@ -78,9 +78,10 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).select("symbol", "fiscalYear", "period", "is_test")
 
 
-def _fitted(spark: SparkSession, data_dir: str, num_trees: int = 200):
+def _fitted(spark: SparkSession, data_dir: str, num_trees: int = 200, scale_by_symbol: bool = False):
     split = _split(spark, data_dir).cache()
-    models = forecast.fit_forests(split.where(~F.col("is_test")), num_trees=num_trees)
+    models = forecast.fit_forests(split.where(~F.col("is_test")), num_trees=num_trees,
+                                  scale_by_symbol=scale_by_symbol)
     return split, models
 
 
@@ -106,9 +107,12 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.holdout_rmse(forest_regression(spark, data_dir))
 
 
-def next_period_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Formatted next-period forecasts for every symbol with a clean row."""
-    _, models = _fitted(spark, data_dir)
+def next_period_forecast(spark: SparkSession, data_dir: str, scale_by_symbol: bool = False) -> DataFrame:
+    """Formatted next-period forecasts for every symbol with a clean row.
+
+    ``scale_by_symbol`` fits the pooled forests on figures relative to each company's size.
+    """
+    _, models = _fitted(spark, data_dir, scale_by_symbol=scale_by_symbol)
     return forecast.next_period_forecast(latest_features(spark, data_dir), models)
 
 

@@ -78,3 +78,22 @@ def test_annual_report_job_writes_sorted_csv(spark, tmp_path):
     assert [r["value"] for r in lines] == [
         "symbol,fiscalyear,Total_Revenue_Billions_USD,Total_NetIncome_Billions_USD,current_market_cap,current_price",
         "A,2024,1.0,0.2,10,1.5", "A,2023,1.0,0.2,10,1.5", "B,2023,1.0,0.2,null,null"]
+
+
+def test_per_company_scaling_keeps_forecasts_in_each_company_range(spark, planted_dir):
+    from ledgerflow.operators import forecast
+    split = forecasting._split(spark, planted_dir).cache()
+    train = split.where("NOT is_test")
+    models = forecast.fit_forests(train, num_trees=30, scale_by_symbol=True)
+    preds = forecast.forest_regression(split, models).where("target = 'revenue'").collect()
+    assert preds
+    by_symbol = {}
+    for r in train.collect():
+        by_symbol.setdefault(r["symbol"], []).append(r["revenue"])
+    for p in preds:
+        lo, hi = min(by_symbol[p["symbol"]]), max(by_symbol[p["symbol"]])
+        assert 0.5 * lo <= p["predicted"] <= 1.5 * hi
+    rmse = math.sqrt(sum((p["actual"] - p["predicted"]) ** 2 for p in preds) / len(preds))
+    pooled = forecast.forest_regression(split, forecast.fit_forests(train, num_trees=30)).where("target = 'revenue'")
+    pooled_rmse = math.sqrt(sum((p["actual"] - p["predicted"]) ** 2 for p in pooled.collect()) / len(preds))
+    assert rmse < 2 * pooled_rmse
