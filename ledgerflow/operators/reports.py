@@ -44,8 +44,8 @@ def profile_outcomes(profile_replies: DataFrame) -> DataFrame:
     """Current market cap (plain decimal text) and price per looked-up symbol.
 
     The outcome of a lookup is its last attempt (equal attempt numbers: the later fetch,
-    then the greater body text, so the choice never depends on row order). A blank symbol, a non-200 status or a body
-    that is not an array starting with an object gives null values.
+    then the greater body text, so the choice never depends on row order). A blank symbol,
+    a non-200 status or a body that is not an array starting with an object gives nulls.
     """
     last = (profile_replies
             .groupBy("symbol")

@@ -133,10 +133,8 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str, work_dir: str | None
     rp.audit_rows(validated).write.mode("append").parquet(f"{root}/unloaded-log")
     segment = topic_log.append(msgs, f"{root}/topic-log", existing=existing)
     log = topic_log.read_log(spark, [existing_path, segment])
-    decoded = {}
     for kind in (schemas.INCOME, schemas.BALANCE, schemas.CASH_FLOW):
         consume(log, kind, f"{root}/snapshot-{kind}")
-        decoded[schemas.TOPICS[kind]] = kind
     published = spark.read.parquet(segment).groupBy("topic").agg(F.count(F.lit(1)).alias("messages_published"))
     rows = log.groupBy("topic").agg(F.count(F.lit(1)).alias("rows_decoded"))
     per_kind = validated.groupBy("kind").agg(
