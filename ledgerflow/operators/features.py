@@ -115,7 +115,8 @@ def qidx_cutoff(rows: DataFrame, column: str = "qidx", q: float = 0.8) -> float
 def model_vectors(panel: DataFrame, cutoff: float | None = None, features: list[str] = FEATURES) -> DataFrame:
     """Mean-impute and standardize ``features`` with statistics of the training rows only.
 
-    Training rows have qidx at or before ``cutoff`` (default: 80th percentile of qidx). The
+    Training rows have qidx at or before ``cutoff`` (default: 80th percentile of qidx); a
+    feature with no training value keeps its values and gets 0 where missing. The
     statistics are one small aggregate (a mean and a deviation per feature) brought to the
     driver and applied as literals, so scoring rows never join against anything.
     """
@@ -131,7 +132,10 @@ def model_vectors(panel: DataFrame, cutoff: float | None = None, features: list[
         m = stats["m_" + c] if stats is not None else None
         s = stats["s_" + c] if stats is not None else None
         x = F.col(c).cast("double")
-        if m is not None:
+        if m is None:
+            # No training value at all: nothing to centre on, missing values become 0.
+            x = F.coalesce(x, F.lit(0.0))
+        else:
             x = F.coalesce(x, F.lit(m)) - F.lit(m)
             if s:
                 x = x / F.lit(s)

@@ -134,3 +134,17 @@ def test_master_table_combines_latest_filings(spark, planted_dir):
         assert r["revenue"] == expected[(r["symbol"], r["qidx"], "revenue")]
         assert r["cf_netIncome"] == expected[(r["symbol"], r["qidx"], "cf")]
         assert r["freeCashFlow"] == expected[(r["symbol"], r["qidx"], "fcf")]
+
+
+def test_model_vectors_use_training_statistics_only(spark):
+    rows = [("A", 8000 + i, float(i), None) for i in range(10)]
+    panel = spark.createDataFrame(rows, "symbol string, qidx int, f1 double, f2 double")
+    out = {r["qidx"]: r for r in features.model_vectors(panel, cutoff=8004, features=["f1", "f2"]).collect()}
+    train_vals = [float(i) for i in range(5)]
+    mean = sum(train_vals) / 5
+    sd = (sum((v - mean) ** 2 for v in train_vals) / 4) ** 0.5
+    assert out[8009]["features"][0] == (9 - mean) / sd and out[8009]["features"][1] == 0.0
+    assert out[8004]["is_train"] and not out[8005]["is_train"]
+    changed = panel.withColumn("f1", F.when(F.col("qidx") > 8004, F.lit(1e9)).otherwise(F.col("f1")))
+    again = {r["qidx"]: r for r in features.model_vectors(changed, cutoff=8004, features=["f1", "f2"]).collect()}
+    assert again[8002]["features"] == out[8002]["features"]
