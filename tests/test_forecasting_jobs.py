@@ -97,3 +97,22 @@ def test_per_company_scaling_keeps_forecasts_in_each_company_range(spark, plante
     pooled = forecast.forest_regression(split, forecast.fit_forests(train, num_trees=30)).where("target = 'revenue'")
     pooled_rmse = math.sqrt(sum((p["actual"] - p["predicted"]) ** 2 for p in pooled.collect()) / len(preds))
     assert rmse < 2 * pooled_rmse
+
+
+def test_prompt_context_holds_last_quarters_consensus_and_profile(spark, tmp_path):
+    msgs = builders.planted_messages(n_symbols=2, n_quarters=6)
+    # Made-up estimates for the quarter after T000's last one (2021 Q3): analyst a revises.
+    est = [(1, "T000", "2021", "q3", "a", 100, 1.0, 10, T0), (2, "T000", "2021", "Q3 ", "a", 300, 3.0, 30,
+                                                                datetime(2026, 2, 1, tzinfo=timezone.utc)),
+           (3, "T000", "2021", "Q3", "b", 500, None, 50, T0), (4, "T000", "2021", "Q2", "b", 9, 9.0, 9, T0)]
+    profiles = [("T000", 1, T0, 200, None, '[{"marketCap": 7, "price": 2.5}]')]
+    folder = builders.write_tables(spark, str(tmp_path), messages=msgs, estimates=est, profiles=profiles)
+    rows = {r["symbol"]: r for r in publishing.prompt_context(spark, folder).collect()}
+    t0 = rows["T000"]
+    assert t0["quarters"] == [8082, 8083, 8084, 8085]
+    ctx = json.loads(t0["context"])
+    assert [q["qidx"] for q in ctx["history"]] == t0["quarters"]
+    assert ctx["analyst_consensus"]["revenue_estimate"] == 400.0
+    assert ctx["analyst_consensus"]["eps_estimate"] == 3.0
+    assert ctx["market_profile"] == {"current_market_cap": "7", "current_price": 2.5}
+    assert json.loads(rows["T001"]["context"])["market_profile"] is None
