@@ -116,3 +116,27 @@ def test_prompt_context_holds_last_quarters_consensus_and_profile(spark, tmp_pat
     assert ctx["analyst_consensus"]["eps_estimate"] == 3.0
     assert ctx["market_profile"] == {"current_market_cap": "7", "current_price": 2.5}
     assert json.loads(rows["T001"]["context"])["market_profile"] is None
+
+
+def test_hybrid_merge_overrides_only_with_json_numbers(spark):
+    from ledgerflow.operators import outputs
+    fc = spark.createDataFrame([(s, 100.0, 10.0, 1.0) for s in "ABCDE"],
+                               "symbol string, predicted_revenue double, predicted_net_income double, predicted_eps double")
+    later = datetime(2026, 2, 1, tzinfo=timezone.utc)
+    # Made-up language-model replies, including broken ones.
+    replies = [(1, "A", T0, "m", '```json\n{"predicted_revenue_q_next": 150, "predicted_eps_q_next": "1.32", "reasoning": "up"}\n```'),
+               (2, "B", T0, "m", "Revenue should grow modestly."),
+               (3, "C", T0, "m", '{"predicted_revenue_q_next": 1'),
+               (4, "D", later, "m", '{"predicted_net_income_q_next": 12.5, "reasoning": 7}'),
+               (5, "D", later, "m", '{"predicted_eps_q_next": 2.5}'),
+               (6, "Z", T0, "m", '{"predicted_revenue_q_next": 1}')]
+    mr = spark.createDataFrame(replies, "reply_id bigint, symbol string, requested_at timestamp, model string, reply string")
+    got = {r["symbol"]: r for r in outputs.hybrid_merge(fc, mr).collect()}
+    assert set(got) == set("ABCDE")
+    a = got["A"]
+    assert (a["predicted_revenue_q_next"], a["revenue_from_reply"], a["predicted_eps_q_next"], a["eps_from_reply"]) == \
+        (150.0, True, 1.0, False)
+    assert a["reasoning"] == "up"
+    assert not any(got[s]["revenue_from_reply"] or got[s]["eps_from_reply"] for s in "BCE")
+    d = got["D"]
+    assert d["eps_from_reply"] and d["predicted_eps_q_next"] == 2.5 and not d["net_income_from_reply"]
