@@ -148,3 +148,13 @@ def test_model_vectors_use_training_statistics_only(spark):
     changed = panel.withColumn("f1", F.when(F.col("qidx") > 8004, F.lit(1e9)).otherwise(F.col("f1")))
     again = {r["qidx"]: r for r in features.model_vectors(changed, cutoff=8004, features=["f1", "f2"]).collect()}
     assert again[8002]["features"] == out[8002]["features"]
+
+
+def test_chronological_series_numbers_from_zero_and_limits(spark):
+    df = inputs(spark, [("A", "2024", f"Q{q}", f"2024-0{q * 2}-15", 10 * q, 1, 1.0, 5, 2) for q in range(1, 5)])
+    clean = filings.drop_incomplete(df)
+    full = sorted((r["period"], r["position"]) for r in filings.chronological_series(clean).collect())
+    assert full == [("Q1", 0), ("Q2", 1), ("Q3", 2), ("Q4", 3)]
+    assert sorted(r["position"] for r in filings.chronological_series(clean, 2).collect()) == [0, 1]
+    latest = filings.latest_features(clean).first()
+    assert latest["period"] == "Q4" and latest["revenue_lag1"] == 40

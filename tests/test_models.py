@@ -110,3 +110,17 @@ def test_scores_do_not_depend_on_input_partitioning(clusters, model):
     b = {(r["symbol"], r["qidx"]): r["p_up"] for r in model(frame.repartition(5)).collect()}
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-12) for k in a)
+
+
+def test_model_selection_picks_lowest_rmse_then_name(spark):
+    from ledgerflow.plans.modelling import select_models
+    frame = spark.createDataFrame([("A", 1, 1, 110.0), ("A", 2, 0, 90.0), ("B", 1, 1, 10.0)],
+                                  "symbol string, qidx int, up int, next double")
+    outs = spark.createDataFrame(
+        [("A", 1, "m2", 0.9, 110.0), ("A", 2, "m2", 0.2, 100.0), ("A", 1, "m1", 0.1, 100.0), ("A", 2, "m1", 0.1, 90.0),
+         ("B", 1, "zz", 0.6, 12.0), ("B", 1, "aa", 0.4, 8.0), ("C", 1, "m1", 0.5, 1.0)],
+        "symbol string, qidx int, model string, p_up double, prediction double")
+    got = {r["symbol"]: r for r in select_models(outs, frame).collect()}
+    assert set(got) == {"A", "B"}
+    assert got["A"]["ml_model_used"] == "m1" and got["A"]["best_rmse"] == pytest.approx(math.sqrt(50))
+    assert got["B"]["ml_model_used"] == "aa" and got["B"]["n_models"] == 2
