@@ -38,11 +38,12 @@ def test_lag_is_positional_and_drops_first_row(spark):
 
 def test_holdout_split_sizes_and_partition_independence(spark):
     rows = [("A", str(2000 + i), "Q1") for i in range(27)] + [("B", str(2000 + i), "Q1") for i in range(4)]
+    rows += [("C", str(2000 + i), "Q1") for i in range(35)]
     df = spark.createDataFrame(rows, "symbol string, fiscalYear string, period string")
     a = forecast.holdout_split(df).where("is_test")
     b = forecast.holdout_split(df.repartition(7)).where("is_test")
     counts = {r["symbol"]: r["count"] for r in a.groupBy("symbol").count().collect()}
-    assert counts == {"A": 6, "B": 1}
+    assert counts == {"A": 6, "B": 1, "C": 7}
     assert sorted(a.collect()) == sorted(b.collect())
 
 
