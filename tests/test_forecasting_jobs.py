@@ -140,3 +140,24 @@ def test_hybrid_merge_overrides_only_with_json_numbers(spark):
     assert not any(got[s]["revenue_from_reply"] or got[s]["eps_from_reply"] for s in "BCE")
     d = got["D"]
     assert d["eps_from_reply"] and d["predicted_eps_q_next"] == 2.5 and not d["net_income_from_reply"]
+
+
+def test_statement_producer_job_audits_and_continues_the_log(spark, tmp_path):
+    from ledgerflow.plans import ingestion
+    obj = builders.income_object("A", 2024, 1, 10)
+    replies = [(1, "income-statement", "A", "Q1", T0, 200, json.dumps([obj])),
+               (2, "balance-sheet-statement", "Q", "Q1", T0, 200, "[]"),
+               (3, "cash-flow-statement", "A", "Q1", T0, 200, json.dumps([1, {"a": 1}]))]
+    messages = [("fin.income", p, 4, "x", "{}", T0) for p in range(6)]
+    companies = [("A", "A Corp", None, None, None, None, T0)]
+    folder = builders.write_tables(spark, str(tmp_path / "in"), messages=messages, replies=replies,
+                                   companies=companies)
+    audit = str(tmp_path / "audit")
+    log = str(tmp_path / "log")
+    out = ingestion.statement_producer_job(spark, folder, log_dir=log, audit_dir=audit).collect()
+    assert [(r["reply_id"], r["topic"], r["key"]) for r in out] == [(1, "fin.income", "A")]
+    assert json.loads(out[0]["value"])["companyName"] == "A Corp"
+    reasons = {r["reply_id"]: r["reason"] for r in spark.read.parquet(audit).collect()}
+    assert reasons == {2: "empty", 3: "not_objects"}
+    seg = spark.read.parquet(f"{log}/segment-*").collect()
+    assert len(seg) == 1 and seg[0]["koffset"] == 5
