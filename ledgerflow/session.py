@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,3 +65,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back.
+
+    Cuts the lineage with files that every executor can reach, so a lost executor costs only
+    its running tasks; the table also has a known size when Spark plans the joins above it.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
