@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "high").select(F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("pair"))
         pairs = written(small.select("pair.*").where("high <> low").distinct(), "links")
         state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             break
         before = state
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(

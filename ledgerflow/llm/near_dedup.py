@@ -60,9 +60,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = _confirmed(docs, nodes, families, width, percent)
     joined = connected_components(links)
 
-    of_node = nodes.select("node", "first_id", "n_docs").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    of_node = written(nodes.select("node", "first_id", "n_docs").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "nodes")
     smallest = of_node.where("component <> node or n_docs > 1").select("component").union(joined.select("component")).distinct()
-    smallest = of_node.join(smallest, "component").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    smallest = written(of_node.join(smallest, "component").groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")
     named = written(of_node.join(smallest, "component").select("node", "component_id"), "components")
     found = signed.join(named, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
@@ -166,16 +166,22 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: in
     sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = families.join(sizes, "component").join(nodes.select("node", "_row"), "node").select("_row", "node", F.col("component").alias("family"), "size")
 
-    def sets(batch: Batch) -> Batch:
+    members = written(members, "family-members")
+    marks, bits = _marks(members)
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def sets(batch: Batch) -> Batch | None:
+        place = batch.column("_row").to_numpy().view(np.uint64) % np.uint64(bits)
+        likely = batch.filter(pa.array((sent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0))
         out = []
-        for found in words(batch.column("text"), lower=True):
+        for found in words(likely.column("text"), lower=True):
             text, hashes = _shingles(found, width)
             edges = np.searchsorted(text, np.arange(len(found) + 1))
             out += [hashes[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-        return pa.record_batch([*(batch.column(c) for c in ("node", "family", "size")), pa.array(out, pa.binary())], names=["node", "family", "size", "shingles"])
+        return pa.record_batch([likely.column("_row"), pa.array(out, pa.binary())], names=["_row", "shingles"])
 
-    texts = docs.join(written(members, "family-members"), "_row")
-    known = written(map_batches(texts.select("node", "family", "size", "text"), sets, "node long, family long, size long, shingles binary"), "family-shingles")
+    shingles = map_batches(docs.select("_row", "text"), sets, "_row long, shingles binary")
+    known = written(shingles.join(members, "_row"), "family-shingles")
     known = known.withColumns({"blocks": F.ceil(F.col("size") / BLOCK), "dice": F.pmod(F.xxhash64("node"), F.lit(1 << 30))})
     in_block = known.withColumns({"block": F.pmod("dice", "blocks"), "chunk": F.lit(0).cast("long")})
     chance = F.xxhash64("node", F.lit(1)) / F.lit(2.0**64) + 0.5
@@ -186,6 +192,9 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: in
         known.where(hub).withColumns({"block": everywhere, "chunk": F.lit(0).cast("long"), "label": F.col("node"), "probe": F.lit(True)}).select(columns))
     first = written(_compare(rows, percent), "links")
 
+    if known.where("blocks > 1").isEmpty():
+        return first
+
     # What is left: texts of large families that are not yet in the family's largest component.
     large = known.where("blocks > 1")
     labels = connected_components(first)
@@ -199,6 +208,22 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: in
     return first.unionByName(_compare(rows, percent))
 
 
+def _marks(members: DataFrame) -> tuple[np.ndarray, int]:
+    """A bit for the hash of every member's row, and the number of bits.
+
+    There are about 16 bits a member and at most 2**30. It spares most other documents the way
+    to the join behind it, which decides.
+    """
+    bits = int(np.clip(1 << int(np.ceil(np.log2(16 * members.count() + 1))), 1 << 15, 1 << 30))
+    place = F.pmod("_row", F.lit(bits)).cast("long") + 1  # as for unsigned numbers, bits being a power of two
+    slices = members.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("slice")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    marks = np.zeros(bits // 8, dtype=np.uint8)
+    for row in slices.collect():
+        marks[(row["slice"] - 1) * 4096:row["slice"] * 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return marks, bits
+
+
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
     """Links of each probe to the rows that share its family, block and chunk.
 
