@@ -7,7 +7,8 @@
 3. Ids are joined to the sequences by word number, which puts them together by position.
 
 Words travel in packed lists and sequences as small compressed numbers, so what is moved is a
-fraction of the text. A word that stands in every text is one entry of each block.
+fraction of the text. A word that stands in every text is one entry of each block. The texts
+are split twice, once for the words and once for the sequences, which saves writing either.
 
 Decoding joins the table of token bytes to the ids.
 """
@@ -15,7 +16,7 @@ Decoding joins the table of token bytes to the ids.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,9 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.arrow import Batch, map_batches
 from ledgerflow.llm.hashing import buffers
 from ledgerflow.llm.pretokens import SPLIT, Ranks, WordEncoder
-from ledgerflow.session import written
 
 BLOCK_BYTES = 1 << 24
+AT_ONCE = 1 << 20  # tokens or words put together at a time
 _PACKED = pa.schema([("block", pa.int64()), ("share", pa.int32()), ("rows", pa.binary()), ("numbers", pa.binary()), ("words", pa.binary())])
 
 
@@ -58,20 +59,25 @@ def encode(docs: DataFrame, ranks: Ranks, shares: int = 64) -> DataFrame:
     ``shares`` is the number of parts into which words are dealt. A task holds the distinct
     words of one part, so the number should grow with the corpus.
 
+    ``docs`` is read twice and must give the same rows in the same partitions, as tables do;
+    write the result of a shuffle first. A difference fails the job.
+
     Null and empty texts have an empty array. Repeated rows give repeated rows; other columns
     are ignored. An empty table gives no rows.
     """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def blocks(batches: Iterator[Batch]) -> Iterator[Batch]:
-        name = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            _, bounds = buffers(batch.column("text"))
-            at = 0
-            while at < len(batch):
-                end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BLOCK_BYTES, side="right")) - 1)
-                yield _block(name, batch.slice(at, end - at), shares)
-                name, at = name + 1, end
+    def blocks(part: Callable[[int, Batch], Batch]) -> Callable[[Iterator[Batch]], Iterator[Batch]]:
+        def run(batches: Iterator[Batch]) -> Iterator[Batch]:
+            name = TaskContext.get().partitionId() << 32
+            for batch in batches:
+                _, bounds = buffers(batch.column("text"))
+                at = 0
+                while at < len(batch):
+                    end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BLOCK_BYTES, side="right")) - 1)
+                    yield part(name, batch.slice(at, end - at))
+                    name, at = name + 1, end
+        return run
 
     def encoded(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, known = WordEncoder(sent.value), {}
@@ -88,31 +94,42 @@ def encode(docs: DataFrame, ranks: Ranks, shares: int = 64) -> DataFrame:
             yield part[["block", "share", "rows", "numbers"]].assign(words=out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = written(docs.select("doc_id", "text").mapInArrow(blocks, "block long, share int, rows binary, numbers binary, words binary"), "word-blocks")
-    words = parts.where("share >= 0").groupBy("share").applyInPandas(encoded, parts.schema)
-    return parts.where("share < 0").unionByName(words).groupBy("block").applyInArrow(_reassembled, f"doc_id {kind}, tokens array<int>")
+    texts, packed = docs.select("doc_id", "text"), "block long, share int, rows binary, numbers binary, words binary"
+    words = texts.mapInArrow(blocks(lambda name, docs: _words(name, docs, shares)), packed)
+    ids = words.groupBy("share").applyInPandas(encoded, packed)
+    sequences = texts.mapInArrow(blocks(_sequences), packed)
+    return sequences.unionByName(ids).groupBy("block").applyInArrow(_reassembled, f"doc_id {kind}, tokens array<int>")
 
 
-def _block(name: int, docs: Batch, shares: int) -> Batch:
-    """The packed rows of a block: its sequences (share -1), and its words by share."""
+def _words(name: int, docs: Batch, shares: int) -> Batch:
+    """The distinct words of a block with their numbers, one row for each share."""
     number: dict[str, int] = {}
-    sequences, counts = [], []
-    for text in docs.column("text").to_pylist():
-        words = SPLIT.findall(text or "")
-        sequences.append(np.fromiter([number.setdefault(w, len(number)) for w in words], np.uint32, len(words)))
-        counts.append(len(words))
-    rows = [{"block": name, "share": -1, "rows": _table(docs.column("doc_id")), "numbers": _pack(np.array(counts)), "words": _pack(np.concatenate(sequences))}]
+    for text in docs.column("text"):
+        for word in SPLIT.findall(text.as_py() or ""):
+            number.setdefault(word, len(number))
     dealt: dict[int, list[str]] = {}
     for word in number:
         dealt.setdefault(zlib.crc32(word.encode()) % shares, []).append(word)
+    rows = []
     for share, words in dealt.items():
         numbers = np.fromiter(map(number.get, words), np.uint32, len(words))
         rows.append({"block": name, "share": share, "numbers": _pack(np.diff(numbers, prepend=np.uint32(0))), "words": _table(pa.array(words))})
     return pa.RecordBatch.from_pylist(rows, schema=_PACKED)
 
 
+def _sequences(name: int, docs: Batch) -> Batch:
+    """The word numbers of a block's texts by position, and the doc_ids, as share -1."""
+    number: dict[str, int] = {}
+    sequences = []
+    for text in docs.column("text"):
+        words = SPLIT.findall(text.as_py() or "")
+        sequences.append(np.fromiter([number.setdefault(w, len(number)) for w in words], np.uint32, len(words)))
+    return pa.RecordBatch.from_pylist([{"block": name, "share": -1, "rows": _table(docs.column("doc_id")), "numbers": _pack(np.fromiter(map(len, sequences), np.uint32)),
+                                        "words": _pack(np.concatenate(sequences))}], schema=_PACKED)
+
+
 def _reassembled(block: pa.Table) -> pa.Table:
-    sequences, places, sizes, ids = None, [], [], []
+    sequences, places, sizes, ids = None, [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
     for row in block.to_pylist():
         if row["share"] < 0:
             sequences = row
@@ -121,21 +138,21 @@ def _reassembled(block: pa.Table) -> pa.Table:
         values = _unpack(row["words"])
         sizes.append(values[:len(places[-1])])
         ids.append(values[len(places[-1]):])
-    counts = _unpack(sequences["numbers"]).astype(np.int64)
-    bounds = np.concatenate(([0], np.cumsum(counts)))
-    doc_ids = pa.ipc.open_stream(sequences["rows"]).read_all().column(0)
-    if not places:
-        flat, ends = np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
-    else:
-        sizes = np.concatenate(sizes).astype(np.int64)
-        starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-        where = np.argsort(np.concatenate(places))          # by word number
-        words = where[_unpack(sequences["words"])]          # of each position
-        n = sizes[words]
-        ends = np.concatenate(([0], np.cumsum(n)))
-        flat = np.concatenate(ids)[np.repeat(starts[words] - ends[:-1], n) + np.arange(ends[-1])].astype(np.int32)
-        ends = ends[bounds]
-    return pa.table([doc_ids, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))], names=["doc_id", "tokens"])
+    words = _unpack(sequences["words"]) if sequences else places[0]
+    places, sizes, ids = np.concatenate(places), np.concatenate(sizes).astype(np.int64), np.concatenate(ids).astype(np.int32)
+    if not sequences or len(places) != (words.max() + 1 if len(words) else 0):
+        raise ValueError("the documents gave other rows when they were read again; write them first")
+    order = np.argsort(places)                              # by word number
+    starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    flat = [ids[:0]]
+    for at in range(0, len(words), AT_ONCE):
+        part = words[at:at + AT_ONCE]
+        n = sizes[part]
+        flat.append(ids[np.repeat(starts[part] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+    ends = np.concatenate(([0], np.cumsum(sizes[words])))
+    bounds = ends[np.concatenate(([0], np.cumsum(_unpack(sequences["numbers"]), dtype=np.int64)))]
+    tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate(flat)))
+    return pa.table([pa.ipc.open_stream(sequences["rows"]).read_all().column(0), tokens], names=["doc_id", "tokens"])
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -151,11 +168,13 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     sent = encoded.sparkSession.sparkContext.broadcast(table)
 
     def join(batch: Batch) -> Batch:
-        tokens = batch.column("tokens")
-        parts = pa.array(sent.value, pa.binary()).take(tokens.flatten())
-        bounds = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy())))
-        whole = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), parts), b"")
-        return pa.record_batch([*batch.columns, pc.if_else(tokens.is_valid(), whole, None)], names=[*batch.schema.names, "bytes"])
+        every, known, joined = batch.column("tokens"), pa.array(sent.value, pa.binary()), []
+        for at in range(0, len(every), 500):
+            tokens = every.slice(at, 500)
+            bounds = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy())))
+            whole = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), known.take(tokens.flatten())), b"")
+            joined.append(pc.if_else(tokens.is_valid(), whole, None))
+        return pa.record_batch([*batch.columns, pa.concat_arrays(joined)], names=[*batch.schema.names, "bytes"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return map_batches(encoded, join, f"{kinds}, bytes binary")
