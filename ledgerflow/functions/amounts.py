@@ -34,7 +34,7 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 def growth(x: Column, prior: Column) -> Column:
     """(x - prior) / |prior|; null when either is null or prior is 0."""
-    return F.when(prior != 0, F.try_divide((x - prior).cast("double"), F.abs(prior).cast("double")))
+    return F.when(prior != 0, F.try_divide(x.cast("double") - prior.cast("double"), F.abs(prior.cast("double"))))
 
 
 def _two_decimals(x: Column) -> Column:

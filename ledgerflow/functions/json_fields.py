@@ -80,7 +80,7 @@ def strict_field(v: Column, name: str, data_type: T.DataType) -> Column:
 
 def number_text(v: Column) -> Column:
     """A JSON number as plain decimal text: no exponent, no trailing fractional zeros."""
-    dec = F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,8)"))
+    dec = F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,18)"))
     text = dec.cast("string")
     return F.when(F.instr(text, ".") > 0,
                   F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")).otherwise(text)

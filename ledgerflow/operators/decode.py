@@ -47,6 +47,30 @@ def decode_income(messages: DataFrame, **kw) -> DataFrame:
     return decode_statements(messages, schemas.INCOME, **kw)
 
 
+#: A JSON string, or a JSON number inside np.float64(...).
+WRAPPED_NUMBER = (r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+                  r'|np\.float64\((-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\)')
+
+
+def repaired_log(messages: DataFrame) -> DataFrame:
+    """The log with income numbers freed of the wrapper np.float64(...), which is not JSON.
+
+    Wrappers inside JSON strings are text and stay, as do all other topics.
+    """
+    value = F.regexp_replace("value", WRAPPED_NUMBER, "$1$2")
+    return messages.withColumn("value", F.when(F.col("topic") == schemas.TOPICS[schemas.INCOME], value).otherwise(F.col("value")))
+
+
+def repaired_income(messages: DataFrame) -> DataFrame:
+    """Income rows of the repaired log, with the number of repaired values in each message."""
+    found = F.regexp_extract_all("value", F.lit(WRAPPED_NUMBER), F.lit(2))
+    rows = repaired_log(messages.withColumn("n_repaired", F.size(F.filter(found, lambda x: x != ""))))
+    parsed = F.col("value").rlike("^[ \\t\\r\\n]*\\{") & F.try_parse_json("value").isNotNull()
+    rows = rows.withColumn("n_repaired", F.when(parsed, F.col("n_repaired")).otherwise(0))
+    decoded = decode_income(rows, keep=("kpartition", "koffset", "n_repaired"))
+    return decoded.select(*[c for c in decoded.columns if c != "n_repaired"], "n_repaired")
+
+
 def decode_balance_sheet(messages: DataFrame, **kw) -> DataFrame:
     return decode_statements(messages, schemas.BALANCE, **kw)
 

@@ -51,7 +51,8 @@ def debt_to_equity(master: DataFrame) -> DataFrame:
 
 
 def free_cash_flow_col() -> Column:
-    derived = F.col("operatingCashFlow") - F.abs(F.col("capitalExpenditure"))
+    wide = [F.col(c).cast("decimal(38,0)") for c in ("operatingCashFlow", "capitalExpenditure")]
+    derived = (wide[0] - F.abs(wide[1])).try_cast("bigint")
     return F.coalesce(F.col("freeCashFlow"), derived)
 
 

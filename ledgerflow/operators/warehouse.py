@@ -29,12 +29,12 @@ def clean_number_sql(m: str, t: str, data_type: T.DataType) -> str:
     be a plain decimal; a long also fails on a non-zero fraction."""
     text = f"regexp_replace(trim(CAST({m} AS STRING)), ',', '')"
     from_text = (f"CASE WHEN {t} = 'STRING' AND {text} RLIKE '{DECIMAL_TEXT}' "
-                 f"THEN try_cast({text} AS DECIMAL(38,10)) END")
+                 f"THEN try_cast({text} AS {{}}) END")
     number = jf.NUMBER_TYPES_SQL.format(t=t)
     if isinstance(data_type, T.LongType):
-        dec = f"coalesce(CASE WHEN {number} THEN try_variant_get({m}, '$', 'decimal(38,10)') END, {from_text})"
+        dec = f"coalesce(CASE WHEN {number} THEN try_variant_get({m}, '$', 'decimal(38,18)') END, {from_text.format('DECIMAL(38,18)')})"
         return f"CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END"
-    return f"coalesce(CASE WHEN {number} THEN CAST({m} AS DOUBLE) END, CAST({from_text} AS DOUBLE))"
+    return f"coalesce(CASE WHEN {number} THEN CAST({m} AS DOUBLE) END, {from_text.format('DOUBLE')})"
 
 
 def cleaned_statements(messages: DataFrame, kind: str, topic: str | None = None,

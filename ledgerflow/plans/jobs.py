@@ -94,7 +94,7 @@ def external_tables(spark: SparkSession, data_dir: str, database: str = "finance
             rows = rows.repartition(2)
         files.write_snapshot(rows, path)
         t = catalog.register_table(spark, f"{database}.{name}", path, schemas.SCHEMAS[kind], fmt="csv",
-                                   options={"header": "true"})
+                                   options=files.READ_OPTIONS)
         counts.append(t.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(len(t.columns)).alias("n_columns")))
     out = counts[0]

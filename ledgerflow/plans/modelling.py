@@ -32,7 +32,7 @@ def model_frame(spark: SparkSession, data_dir: str, target: str = "revenue",
     """Features, labels and split flags for ``target`` (revenue, netIncome or eps)."""
     master = warehouse.master_table(tables.messages(spark, data_dir)).cache()
     panel = features.quarterly_feature_panel(master)
-    vectors = features.model_vectors(panel)
+    vectors = features.model_vectors(panel, cutoff)
     frame, _ = suite.rise_frame(master, vectors, target, cutoff)
     return frame.cache()
 

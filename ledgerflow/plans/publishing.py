@@ -25,7 +25,7 @@ def model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled forest forecasts per symbol; none when there is nothing to train on."""
     try:
         f = forecasting.next_period_forecast(spark, data_dir)
-    except ValueError:
+    except forecast.NoTrainingRows:
         return spark.createDataFrame([], FORECAST_DDL)
     return f.select("symbol", "predicted_revenue", "predicted_net_income", "predicted_eps")
 

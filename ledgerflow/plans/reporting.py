@@ -15,6 +15,11 @@ def decode_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_income(tables.messages(spark, data_dir))
 
 
+def quarterly_income_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income messages decoded after freeing numbers written as np.float64(x), with their count."""
+    return decode.repaired_income(tables.messages(spark, data_dir))
+
+
 def decode_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fin.cashflow message decoded into the 39-column cash-flow schema, with its offset."""
     return decode.decode_cash_flow(tables.messages(spark, data_dir))

@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Texts keep their padding, quotes and line breaks, and empty ones stay apart from nulls: a null
+#: is an empty field, so no text may stand for it when a snapshot is read.
+TEXT_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+READ_OPTIONS = {**TEXT_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
+ROWS_PER_FILE = 500_000  # files with line breaks in their texts can't be split
+
 
 def write_snapshot(rows: DataFrame, path: str, single_part: bool = False) -> str:
     """Replace ``path`` with ``rows`` as CSV with a header in every part.
@@ -17,14 +23,14 @@ def write_snapshot(rows: DataFrame, path: str, single_part: bool = False) -> str
     Null is written as nothing and the empty string as two double quotes.
     """
     out = rows.coalesce(1) if single_part else rows
-    (out.write.mode("overwrite").option("header", True).option("nullValue", "")
-     .option("emptyValue", '""').csv(path))
+    (out.write.mode("overwrite").options(**TEXT_OPTIONS).option("nullValue", "").option("emptyValue", '""')
+     .option("maxRecordsPerFile", 0 if single_part else ROWS_PER_FILE).csv(path))
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a snapshot folder back with its fixed schema; header lines are skipped."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
 def write_report(report: DataFrame, path: str, order: list | None = None) -> str:

@@ -14,6 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     defined in UTC, so the session time zone is pinned to UTC here, where every job starts.
     """
     use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # JSON objects that repeat a key still parse
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -64,11 +64,11 @@ def run_daily_closes(spark: SparkSession, ticks_source: str, out_dir: str, check
                      glob: str = "price_ticks.parquet", max_files: int | None = None) -> DataFrame:
     """Run the stream until every available tick file is processed; return the closes."""
     use_utc(spark)
-    reader = spark.readStream.schema(TICK_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(TICK_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     trades_dir, closes_dir = f"{out_dir}/trades", f"{out_dir}/closes"
-    q = (reader.parquet(ticks_source).writeStream
+    q = (reader.parquet(f"{ticks_source.rstrip('/')}/{glob}*").writeStream
          .foreachBatch(lambda df, _id: apply_batch(df, trades_dir, closes_dir))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

@@ -27,11 +27,12 @@ COMPANY_FIELDS = [(c, T.StringType(), (c,)) for c in schemas.COMPANY_COLUMNS]
 
 def message_stream(spark: SparkSession, source: str, glob: str = "market_messages.parquet",
                    max_files: int | None = None) -> DataFrame:
+    """The message table under ``source`` as a stream, whether it is one file or a folder of parts."""
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schemas.MESSAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{glob}*")
 
 
 def routing(messages: DataFrame) -> DataFrame:
