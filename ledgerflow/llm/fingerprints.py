@@ -1,7 +1,8 @@
 """SimHash fingerprints of documents, and the search for close ones.
 
-Each term of a text, a word or a pair of neighbouring words, has a hash whose bits vote for or
-against the bits of the fingerprint, with a weight that grows with the term's frequency. Texts
+Each pair of neighbouring words in a text has a hash whose bits vote for or against the bits of
+the fingerprint, once for each occurrence and with a weight that grows with the words' length,
+since short words say little about a text. The only word of a text votes alone. Texts
 that share most terms get fingerprints that differ in few bits.
 
 The search finds every fingerprint within a Hamming radius. Fingerprints are cut into
@@ -19,35 +20,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import Batch, map_batches
-from ledgerflow.llm.hashing import mix, rolling, words
+from ledgerflow.llm.hashing import mix, words
 
 BITS = 128
-TERMS_AT_ONCE = 1 << 15
+TERMS_AT_ONCE = 1 << 13
+MOST_WEIGHT = 24
 
 
 def _fingerprints(texts: pa.Array) -> list[str]:
     out = []
     for found in words(texts, lower=True):
-        owner = np.repeat(np.arange(len(found)), found.counts())
-        pairs, _, pair_hashes = found.windows(2)
-        text, terms = np.concatenate([owner, pairs]), np.concatenate([mix(found.hashes, seed=1), mix(pair_hashes, seed=2)])
-        heft = np.concatenate([np.ones(len(owner), np.int32), np.full(len(pairs), 3, np.int32)])
-        order = np.lexsort((terms, text))
-        text, terms, heft = text[order], terms[order], heft[order]
-        new = np.ones(len(terms), dtype=bool)
-        new[1:] = (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])
-        first = np.flatnonzero(new)
-        count = np.diff(np.append(first, len(terms)))
-        text, terms = text[first], terms[first]
-        weight = (heft[first] * (8 * (1 + np.log2(count)))).astype(np.int32)
-        votes = np.zeros((len(found), BITS), dtype=np.int64)
+        text, at, terms = found.windows(2)
+        size = found.ends - found.starts
+        weight = size[at] + size[at + 1]
+        single = np.flatnonzero(found.counts() == 1)
+        if len(single):
+            text = np.concatenate([text, single])
+            terms = np.concatenate([terms, found.hashes[found.first[single]]])
+            weight = np.concatenate([weight, size[found.first[single]]])
+            order = np.argsort(text, kind="stable")
+            text, terms, weight = text[order], terms[order], weight[order]
+        weight = np.minimum(weight, MOST_WEIGHT).astype(np.float32)  # whole numbers, whose sums are exact
+        votes = np.zeros((len(found), BITS))
         for at in range(0, len(terms), TERMS_AT_ONCE):
             part = slice(at, at + TERMS_AT_ONCE)
             raw = np.stack([mix(terms[part], seed=20 + k) for k in range(BITS // 64)], axis=1)
-            bits = np.unpackbits(raw.view(np.uint8), axis=1)
-            signed = np.where(bits, weight[part, None], -weight[part, None])
-            edges = np.flatnonzero(np.diff(text[part], prepend=-1))
-            votes[text[part][edges]] += np.add.reduceat(signed, edges, axis=0)
+            bits = np.unpackbits(raw.view(np.uint8), axis=1).astype(np.float32)
+            own, heft = text[part], weight[part]
+            edges = np.append(np.flatnonzero(np.diff(own, prepend=-1)), len(own))
+            for low, high in zip(edges, edges[1:]):
+                votes[own[low]] += 2 * (heft[low:high] @ bits[low:high]) - heft[low:high].sum()
         out += [row.tobytes().hex() for row in np.packbits(votes > 0, axis=1)]
     return out
 
