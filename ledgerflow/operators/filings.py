@@ -30,16 +30,20 @@ def latest_rows(rows: DataFrame, keys: list[str], order: list[Column], columns:
     return best.select(*keys, *[F.col("_r." + c).alias(c) for c in columns if c not in keys])
 
 
-def latest_income_filings(income: DataFrame) -> DataFrame:
+def latest_income_filings(income: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Newest filing per (symbol, fiscalYear, period): greatest acceptedDate text, then later
-    published_at, then greater kpartition and koffset. Rows missing a key part are dropped."""
+    published_at, then greater kpartition and koffset. Rows missing a key part are dropped. With
+    ``columns``, only those are decoded and shuffled besides the key."""
     keyed = income.where(F.col("symbol").isNotNull() & F.col("fiscalYear").isNotNull()
                          & F.col("period").isNotNull())
-    cols = [c for c in income.columns]
+    cols = columns or income.columns
     order = [F.col("acceptedDate"), F.col("published_at"), F.col("kpartition"), F.col("koffset")]
     return latest_rows(keyed, FILING_KEY, order, cols)
 
 
+MODEL_INPUTS = ["date", "revenue", "netIncome", "eps", "grossProfit", "operatingIncome"]
+
+
 def model_inputs(filings: DataFrame, eps_column: str = "eps") -> DataFrame:
     """Forecast inputs; basic EPS is reported under the name epsDiluted by default."""
     return filings.select(*FILING_KEY, "date", "revenue", "netIncome",

@@ -127,9 +127,11 @@ def _kind_rows(messages: DataFrame, kind: str, amounts: list[str], prefix: str)
         *[F.col(a).alias(prefix + a) for a in amounts])
 
 
-def master_table(messages: DataFrame) -> DataFrame:
+def master_table(messages: DataFrame, more: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per (symbol, qidx) found in any statement kind, with presence flags.
 
+    ``more`` names further amounts to carry, by statement kind.
+
     The three kinds are stacked and reduced by a single aggregate keyed on (symbol, qidx):
     per kind, ``max_by`` picks the newest filing using an ordering that is null for the other
     kinds' rows (and so ignores them). That is one shuffle for the whole table, with
@@ -137,6 +139,8 @@ def master_table(messages: DataFrame) -> DataFrame:
     """
     parts = {schemas.INCOME: ("i_", INCOME_KEEP), schemas.BALANCE: ("b_", BALANCE_KEEP),
              schemas.CASH_FLOW: ("c_", CASH_KEEP)}
+    more = more or {}
+    parts = {kind: (prefix, keep + more.get(kind, [])) for kind, (prefix, keep) in parts.items()}
     stacked = None
     for kind, (prefix, keep) in parts.items():
         rows = _kind_rows(messages, kind, keep, prefix)
@@ -160,7 +164,8 @@ def master_table(messages: DataFrame) -> DataFrame:
         *[F.col("c_." + "c_" + a).alias(a) for a in ["operatingCashFlow", "capitalExpenditure", "freeCashFlow"]],
         F.col("c_.c_netIncome").alias("cf_netIncome"),
         F.col("i_.i_grossProfit").alias("grossProfit"),
-        F.col("b_.b_totalAssets").alias("totalAssets"))
+        F.col("b_.b_totalAssets").alias("totalAssets"),
+        *[F.col(f"{parts[kind][0]}.{parts[kind][0]}{a}").alias(a) for kind, names in more.items() for a in names])
 
 
 MASTER_COLUMNS = ["symbol", "qidx", "fiscal_year", "quarter", "has_income", "has_balance", "has_cash",

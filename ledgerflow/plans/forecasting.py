@@ -9,14 +9,14 @@ from ledgerflow.operators import decode, filings, forecast
 from ledgerflow.sources import tables
 
 
-def income_filings_from(messages: DataFrame) -> DataFrame:
+def income_filings_from(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of every income filing in a message log."""
     income = decode.decode_income(messages, keep=("kpartition", "koffset", "published_at"))
-    return filings.latest_income_filings(income)
+    return filings.latest_income_filings(income, columns)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filings.model_inputs(income_filings_from(tables.messages(spark, data_dir)))
+    return filings.model_inputs(income_filings_from(tables.messages(spark, data_dir), filings.MODEL_INPUTS))
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

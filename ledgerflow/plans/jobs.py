@@ -17,18 +17,23 @@ from ledgerflow.sources import catalog, files, tables, topic_log
 log = logging.getLogger(__name__)
 
 
-def consume(messages: DataFrame, kind: str, snapshot_dir: str, single_part: bool = False) -> DataFrame:
+def snapshot(messages: DataFrame, kind: str, snapshot_dir: str, single_part: bool = False) -> tuple[DataFrame, int]:
     """Replay the kind's topic, decode every message and overwrite the snapshot folder.
 
     The row count is taken from the written snapshot (a count over its records, which reads
     no column values) and logged with the column count. Returns the decoded rows in schema
-    order.
+    order, and how many were written.
     """
     rows = decode.decode_statements(messages, kind, keep=())
     files.write_snapshot(rows, snapshot_dir, single_part)
     written = files.read_snapshot(messages.sparkSession, snapshot_dir, schemas.SCHEMAS[kind]).count()
     log.info("%s snapshot %s: %d rows, %d columns", kind, snapshot_dir, written, len(rows.columns))
-    return rows
+    return rows, written
+
+
+def consume(messages: DataFrame, kind: str, snapshot_dir: str) -> DataFrame:
+    """The decoded rows of the kind's topic, after their snapshot is written."""
+    return snapshot(messages, kind, snapshot_dir)[0]
 
 
 def income_consumer_job(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
@@ -133,18 +138,15 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str, work_dir: str | None
     rp.audit_rows(validated).write.mode("append").parquet(f"{root}/unloaded-log")
     segment = topic_log.append(msgs, f"{root}/topic-log", existing=existing)
     log = topic_log.read_log(spark, [existing_path, segment])
-    for kind in (schemas.INCOME, schemas.BALANCE, schemas.CASH_FLOW):
-        consume(log, kind, f"{root}/snapshot-{kind}")
+    decoded = {topic: snapshot(log, kind, f"{root}/snapshot-{kind}")[1] for kind, topic in schemas.TOPICS.items()}
     published = spark.read.parquet(segment).groupBy("topic").agg(F.count(F.lit(1)).alias("messages_published"))
-    rows = log.groupBy("topic").agg(F.count(F.lit(1)).alias("rows_decoded"))
     per_kind = validated.groupBy("kind").agg(
         F.sum(F.col("accepted").cast("int")).cast("bigint").alias("replies_accepted"),
         F.sum((~F.col("accepted")).cast("int")).cast("bigint").alias("replies_rejected"))
-    kinds = spark.createDataFrame([(k, t) for k, t in schemas.TOPIC_BY_SERVICE_KIND.items()],
-                                  "kind string, topic string")
+    kinds = spark.createDataFrame([(k, t, decoded[t]) for k, t in schemas.TOPIC_BY_SERVICE_KIND.items()],
+                                  "kind string, topic string, rows_decoded bigint")
     return (F.broadcast(kinds).join(per_kind, "kind", "left").join(published, "topic", "left")
-            .join(rows, "topic", "left")
             .select("kind", F.coalesce("replies_accepted", F.lit(0)).cast("bigint").alias("replies_accepted"),
                     F.coalesce("replies_rejected", F.lit(0)).cast("bigint").alias("replies_rejected"),
                     F.coalesce("messages_published", F.lit(0)).cast("bigint").alias("messages_published"),
-                    F.coalesce("rows_decoded", F.lit(0)).cast("bigint").alias("rows_decoded")))
+                    "rows_decoded"))
