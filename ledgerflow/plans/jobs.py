@@ -17,7 +17,7 @@ from ledgerflow.sources import catalog, files, tables, topic_log
 log = logging.getLogger(__name__)
 
 
-def snapshot(messages: DataFrame, kind: str, snapshot_dir: str, single_part: bool = False) -> tuple[DataFrame, int]:
+def snapshot(messages: DataFrame, kind: str, snapshot_dir: str) -> tuple[DataFrame, int]:
     """Replay the kind's topic, decode every message and overwrite the snapshot folder.
 
     The row count is taken from the written snapshot (a count over its records, which reads
@@ -25,7 +25,7 @@ def snapshot(messages: DataFrame, kind: str, snapshot_dir: str, single_part: boo
     order, and how many were written.
     """
     rows = decode.decode_statements(messages, kind, keep=())
-    files.write_snapshot(rows, snapshot_dir, single_part)
+    files.write_snapshot(rows, snapshot_dir)
     written = files.read_snapshot(messages.sparkSession, snapshot_dir, schemas.SCHEMAS[kind]).count()
     log.info("%s snapshot %s: %d rows, %d columns", kind, snapshot_dir, written, len(rows.columns))
     return rows, written
