@@ -116,6 +116,16 @@ def next_period_forecast(spark: SparkSession, data_dir: str, scale_by_symbol: bo
     return forecast.next_period_forecast(latest_features(spark, data_dir), models)
 
 
+def forecast_backtest_job(spark: SparkSession, data_dir: str, num_trees: int = 20) -> DataFrame:
+    """Errors of next-period forecasts made for every past quarter from earlier filings only.
+
+    Works on the repaired log, in which income numbers are plain JSON.
+    """
+    log = decode.repaired_log(tables.messages(spark, data_dir))
+    clean = filings.drop_incomplete(filings.model_inputs(income_filings_from(log, filings.MODEL_INPUTS)))
+    return forecast.backtest(forecast.feature_matrix(filings.lag_features(clean), more=("date",)), num_trees)
+
+
 def single_symbol_forecast(spark: SparkSession, data_dir: str, symbol: str | None = None,
                            num_trees: int = 200) -> DataFrame:
     """The single-company forecast: every step restricted to one symbol's income filings.

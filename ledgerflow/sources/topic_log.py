@@ -25,11 +25,6 @@ def read_log(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(*paths)
 
 
-def replay(log: DataFrame, topic: str) -> DataFrame:
-    """Bounded read of one topic, earliest to latest offset, duplicates included."""
-    return log.where(F.col("topic") == F.lit(topic))
-
-
 def assign_offsets(new: DataFrame, existing: DataFrame | None, partitions: int,
                    order: list[str]) -> DataFrame:
     """Give new messages a partition (hash of the key) and the next offsets in it.

@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -161,3 +161,17 @@ def test_statement_producer_job_audits_and_continues_the_log(spark, tmp_path):
     assert reasons == {2: "empty", 3: "not_objects"}
     seg = spark.read.parquet(f"{log}/segment-*").collect()
     assert len(seg) == 1 and seg[0]["koffset"] == 5
+
+
+def test_backtest_learns_an_alternating_series(spark):
+    """Made-up filings: all values change between the same two levels every quarter."""
+    from ledgerflow.operators import filings, forecast
+    rows = [(f"S{s}", str(2020 + k // 4), f"Q{k % 4 + 1}", date(2020 + k // 4, k % 4 * 3 + 1, 15), *[v * (1 + k % 2) for v in (100, 10, 1.0, 0.2, 0.1)])
+            for s in range(6) for k in range(7)]
+    clean = spark.createDataFrame(rows, "symbol string, fiscalYear string, period string, date date, revenue long, netIncome long, "
+                                        "epsDiluted double, gross_margin double, operating_margin double")
+    found = forecast.backtest(forecast.feature_matrix(filings.lag_features(clean), more=("date",)), num_trees=5).collect()
+    assert [(r.test_quarter, r.n_train, r.n_test) for r in found[::3]] == [
+        (date(2020 + k // 4, k % 4 * 3 + 1, 1), 6 * (k - 1), 6) for k in range(2, 7)]
+    assert [r.rmse_naive for r in found[:3]] == [100, 10, 1]
+    assert all(r.rmse_model < r.rmse_naive for r in found[9:])
