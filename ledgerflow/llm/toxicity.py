@@ -135,16 +135,28 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = 5000, least_docs: int =
     return top["term"].to_numpy(np.int64).view(np.uint64), np.log(top["ratio"].to_numpy(float))
 
 
-def fit(labelled: DataFrame, most_rows: int = 24_000) -> ToxicityModel | None:
-    """A model from at most ``most_rows`` rows of text and toxic (0 or 1), chosen by text hash.
+def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
+    """text and toxic of at most ``most_rows`` different texts, half of them toxic, by text hash.
 
-    Rows with a null in either column teach nothing. None where no toxic or no other text is left
-    to learn from.
+    Texts are chosen by hash and doc_id alone, so only the chosen ones are moved. Equal texts
+    count as one, toxic where any of them is.
     """
-    usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic is not null")
-    order = F.xxhash64("text")
-    half = [usable.where(F.col("toxic") == k).orderBy(order, "text").limit(most_rows // 2) for k in (0, 1)]
-    sample = written(half[0].unionByName(half[1]).withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10))), "toxicity-sample")
+    hashed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("place"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
+    places = hashed.select("doc_id", "place").join(known, "doc_id").groupBy("place").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    half = [places.where(F.col("toxic") == k).orderBy("place").limit(most_rows // 2) for k in (0, 1)]
+    chosen = written(half[0].unionByName(half[1]), "toxicity-choice")
+    return hashed.join(F.broadcast(chosen), ["doc_id", "place"]).select("text", "toxic").distinct()
+
+
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 24_000) -> ToxicityModel | None:
+    """A model from the texts of ``docs`` that ``labels`` (doc_id, toxic 0 or 1) covers.
+
+    At most ``most_rows`` texts are learned from. Rows with a null in any of these columns teach
+    nothing. None where no toxic or no other text is left to learn from.
+    """
+    sample = labelled_sample(docs, labels, most_rows)
+    sample = written(sample.withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10))), "toxicity-sample")
     terms, strengths = learn_lexicon(sample.where("part < 5"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     rows = written(features(sample.where("part >= 5"), terms, strengths).drop("text"), "toxicity-features")

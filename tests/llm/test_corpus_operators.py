@@ -57,7 +57,7 @@ def test_empty_tables(spark, ranks):
     assert byte_bpe.decode(byte_bpe.encode(none, ranks), ranks).count() == 0
     assert token_counts.count_tokens(none, ranks).count() == 0
     assert fingerprints.add_fingerprints(none).count() == 0
-    assert toxicity.fit(none.selectExpr("text", "1 as toxic")) is None and toxicity.score(none, None).count() == 0
+    assert toxicity.fit(none, none.selectExpr("doc_id", "1 as toxic")) is None and toxicity.score(none, None).count() == 0
 
 
 def test_exact_groups(docs):
@@ -235,7 +235,7 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(words)
     rows = [(k, text(k % 4 == 0), int(k % 4 == 0)) for k in range(1600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(table.where("doc_id < 1200"))
+    model = toxicity.fit(table.where("doc_id < 1200"), table)
     scored = toxicity.score(table.where("doc_id >= 1200").unionByName(spark.createDataFrame([(None, None, None), (-1, "", None)], table.schema)), model).collect()
     assert len(scored) == 402 and all(0 <= r.score <= 1 for r in scored)
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored if r.toxic is not None) >= 380
