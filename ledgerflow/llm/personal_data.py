@@ -154,10 +154,15 @@ def _rewritten(kind: str, text: str, rng: np.random.Generator) -> str:
 
 
 def fit_tagger(docs: DataFrame, sample: int = 2000, windows: int = 1200) -> tagger.Params | None:
-    """A tagger trained on at most ``sample`` texts with digits or at signs, and at most
-    ``windows`` windows of them; None where the sample holds no span to learn from."""
-    marked = docs.where(F.col("text").rlike("[0-9]{4}|@|[0-9][.][0-9]")).where(F.length("text") < 50_000)
-    chosen = marked.select("text").orderBy(F.xxhash64("text"), "text").limit(sample).toPandas()["text"]
+    """A tagger trained on about ``sample`` different texts with digits or at signs, and at most
+    ``windows`` windows of them; None where the sample holds no span to learn from.
+
+    The texts of smallest hash are taken. Their hashes are compared first, so no others are moved.
+    """
+    place = F.xxhash64("text")
+    marked = F.col("text").rlike("[0-9]{4}|@|[0-9][.][0-9]") & (F.length("text") < 50_000)
+    last = docs.where(marked).select(place.alias("place")).distinct().orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    chosen = docs.where((place <= F.lit(last).cast("long")) & marked).select("text").distinct().orderBy(place, "text").toPandas()["text"]
     rng = np.random.default_rng(3)
     codes, labels = [], []
     for text in chosen:
