@@ -136,23 +136,27 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = 5000, least_docs: int =
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
-    """text and toxic of at most ``most_rows`` different texts, half of them toxic, by text hash.
+    """text, toxic and weight of at most ``most_rows`` different texts, up to half of them toxic, by text hash.
 
     Texts are chosen by hash and doc_id alone, so only the chosen ones are moved. Equal texts
-    count as one, toxic where any of them is.
+    count as one, toxic where any of them is. The weight is the number of labelled texts that a
+    row stands for, so weighted rows have the classes in their true proportion.
     """
     hashed = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("place"))
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
     places = hashed.select("doc_id", "place").join(known, "doc_id").groupBy("place").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    half = [places.where(F.col("toxic") == k).orderBy("place").limit(most_rows // 2) for k in (0, 1)]
+    places, most = written(places, "toxicity-labelled"), most_rows // 2
+    totals = {r["toxic"]: r["count"] for r in places.groupBy("toxic").count().collect()}
+    half = [places.where(F.col("toxic") == k).orderBy("place").limit(most).withColumn("weight", F.lit(max(1.0, totals.get(k, 0) / most))) for k in (0, 1)]
     chosen = written(half[0].unionByName(half[1]), "toxicity-choice")
-    return hashed.join(F.broadcast(chosen), ["doc_id", "place"]).select("text", "toxic").distinct()
+    return hashed.join(F.broadcast(chosen), ["doc_id", "place"]).select("text", "toxic", "weight").distinct()
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 24_000) -> ToxicityModel | None:
     """A model from the texts of ``docs`` that ``labels`` (doc_id, toxic 0 or 1) covers.
 
-    At most ``most_rows`` texts are learned from. Rows with a null in any of these columns teach
+    At most ``most_rows`` texts are learned from. The calibration weighs them by how common their
+    class is among all labelled texts, so scores mean the same however many there are. Rows with a null in any of these columns teach
     nothing. None where no toxic or no other text is left to learn from.
     """
     sample = labelled_sample(docs, labels, most_rows)
@@ -166,8 +170,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 24_000) -> Toxicity
     if len(seen) < 4:
         return None
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, maxBins=32, seed=1).fit(rows.where("part < 8").select("features", "toxic"))
-    judged = trees.transform(rows.where("part >= 8")).select(vector_to_array("probability")[1].alias("raw"), F.col("toxic").cast("double").alias("toxic"))
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(judged)
+    judged = trees.transform(rows.where("part >= 8")).select(vector_to_array("probability")[1].alias("raw"), F.col("toxic").cast("double").alias("toxic"), "weight")
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight", predictionCol="score").fit(judged)
     return ToxicityModel(terms, strengths, trees, calibration)
 
 

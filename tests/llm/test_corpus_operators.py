@@ -239,3 +239,15 @@ def test_toxicity_on_held_out_texts(spark):
     scored = toxicity.score(table.where("doc_id >= 1200").unionByName(spark.createDataFrame([(None, None, None), (-1, "", None)], table.schema)), model).collect()
     assert len(scored) == 402 and all(0 <= r.score <= 1 for r in scored)
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored if r.toxic is not None) >= 380
+
+
+def test_toxicity_of_rare_classes(spark):
+    """Made-up texts, of which 5% are toxic. A third of those with the telling word are, also where few others are learned from."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("etaoinshrdlu") for _ in range(5))
+    rows = [(k, " ".join([word() for _ in range(12)] + ["zorgl" if k % 20 < 3 else "table"]), int(k % 20 == 0)) for k in range(12_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score(table, toxicity.fit(table, table, most_rows=1200)).collect()
+    telling = [r.score for r in scored if r.doc_id % 20 < 3]
+    assert sum(telling) / len(telling) == pytest.approx(1 / 3, abs=0.12)
+    assert sum(r.score for r in scored) / len(scored) == pytest.approx(0.05, abs=0.02)
