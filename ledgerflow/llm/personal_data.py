@@ -5,8 +5,8 @@ forms that the rules don't cover, such as phone numbers without a country code,
 grouped by dots, or addresses written with "at". It is trained from labelled spans: those the
 rules find in a bounded sample of the same texts, partly rewritten into such forms.
 
-Every form that the model knows holds a digit or an at sign or the word "at" in brackets, so
-it reads overlapping windows around those characters alone. Each character takes its label
+Every form that the model knows holds a digit, an at sign, the word "at" in brackets or that word
+before a dotted name, so it reads overlapping windows around those places alone. Each character takes its label
 from the window in which it lies most central, and spans are read off the joined labels.
 """
 
@@ -16,6 +16,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
+_SPOKEN_AT = r" at [A-Za-z0-9-]+[.][A-Za-z]"
+_TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]|" + _SPOKEN_AT)
 _SYMBOLS = "@.+-()[]_%:/=\"', \n"
 
 WINDOW, STEP = 64, 32
@@ -204,7 +206,8 @@ def find_personal_data(docs: DataFrame, model: tagger.Params | None = None) -> D
         data, bounds = buffers(column)
         marks = np.concatenate(([0], np.cumsum(((data[bounds[0]:bounds[-1]] - np.uint8(48)) < 10) | (data[bounds[0]:bounds[-1]] == 64)
                                                | (data[bounds[0]:bounds[-1]] == ord("[")) | (data[bounds[0]:bounds[-1]] == ord("(")))))
-        some = np.flatnonzero(np.diff(marks[bounds - bounds[0]]))
+        spoken = pc.match_substring_regex(column, _SPOKEN_AT).fill_null(False).to_numpy(zero_copy_only=False)
+        some = np.flatnonzero((np.diff(marks[bounds - bounds[0]]) > 0) | spoken)
         texts = column.take(pa.array(some)).to_pylist()
         spans: list[list[dict]] = [[] for _ in range(len(column))]
         for row, text, added in zip(some, texts, model_spans(texts, model)):

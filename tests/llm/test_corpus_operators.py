@@ -187,6 +187,21 @@ def test_personal_data_adds_unusual_forms(spark):
     assert right >= 48 and not found[99] and not found[None]
 
 
+def test_personal_data_finds_spoken_addresses(spark):
+    """All addresses are invented. They are written with "at", in texts without digits, at signs or brackets."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("etaoinshr") for _ in range(rng.randint(3, 8)))
+    mail = lambda: f"{word()}.{word()}@{word()}.{rng.choice(['org', 'com'])}"
+    prose = lambda: " ".join(word() for _ in range(12))
+    train = [(k, f"{prose()} {mail()} {prose()}") for k in range(900)]
+    model = personal_data.fit_tagger(spark.createDataFrame(train, "doc_id long, text string"))
+    test = [(k, prose(), mail().replace("@", " at "), prose()) for k in range(60)]
+    table = spark.createDataFrame([(k, f"{a} {x} {b}") for k, a, x, b in test] + [(99, "we met at noon. Then we left"), (None, None)], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(table, model).collect()}
+    right = sum(any(s.start <= len(a) + 3 and s.end >= len(a) + len(x) - 1 and not s.by_rule for s in found[k]) for k, a, x, _ in test)
+    assert right >= 48 and not found[99] and not found[None]
+
+
 def test_tokens_match_the_tokenizer(docs, ranks):
     plain = tiktoken.Encoding("plain", pat_str=pretokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
     found = byte_bpe.decode(byte_bpe.encode(docs, ranks, shares=5), ranks).collect()
