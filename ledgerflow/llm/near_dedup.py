@@ -40,7 +40,7 @@ _FACTORS = mix(np.arange(SYMBOLS, dtype=np.uint64), seed=31) | np.uint64(1)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row.
+    """doc_id, n_shingles, component_id, kept, row_key and kept_key for every row.
 
     The set of a document holds its distinct sequences of ``width`` words without the case of
     A-Z, or the whole sequence where there are fewer words. Documents are linked when
@@ -51,22 +51,40 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id get a component each by their text, and are all kept where that id is. Null doc_ids
     count only where a component has no other. Other columns are ignored. An empty table gives
     no rows.
+
+    row_key is a hash of doc_id and text, and kept_key that of the one row to keep of each
+    component, also where ids repeat or are null. Only rows equal in both columns share a key.
     """
     docs = with_row_key(docs.select("doc_id", "text"))
     signed = written(_signatures(docs, width), "signatures")
     nodes = written(signed.where("n_shingles > 0").groupBy("node").agg(
-        F.min("_row").alias("_row"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_docs"), F.min("signature").alias("signature")), "shingle-sets")
+        F.min("_row").alias("_row"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_docs"), F.min("signature").alias("signature"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("key"))).alias("best")), "shingle-sets")
     families = written(connected_components(_shared_keys(nodes)), "families")
     links = _confirmed(docs, nodes, families, width, percent)
     joined = connected_components(links)
 
-    of_node = written(nodes.select("node", "first_id", "n_docs").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "nodes")
+    of_node = written(nodes.select("node", "first_id", "n_docs", "best").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "nodes")
     smallest = of_node.where("component <> node or n_docs > 1").select("component").union(joined.select("component")).distinct()
-    smallest = written(of_node.join(smallest, "component").groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")
-    named = written(of_node.join(smallest, "component").select("node", "component_id"), "components")
+    smallest = written(of_node.join(smallest, "component").groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("best").alias("best")), "smallest-ids")
+    named = written(of_node.drop("best").join(smallest, "component").select("node", "component_id", F.col("best.key").alias("kept_key")), "components")
     found = signed.join(named, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept_key = F.when(F.col("n_shingles") > 0, F.coalesce("kept_key", "_row")).otherwise(F.col("_row"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+                        F.col("_row").alias("row_key"), kept_key.alias("kept_key"))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each component of ``near_duplicates``, and all rows without words."""
+    found = written(near_duplicates(docs, width, percent).select("n_shingles", "row_key", "kept_key"), "near-duplicates")
+    gone = found.where("row_key <> kept_key").select(F.col("row_key").alias("_row")).distinct()
+    left = with_row_key(docs).join(gone, "_row", "left_anti")
+    repeated = found.where("row_key = kept_key and n_shingles > 0").groupBy(F.col("row_key").alias("_row")).count().where("count > 1").select("_row")
+    repeated = written(repeated, "repeated-rows")
+    if not repeated.isEmpty():
+        left = left.join(repeated, "_row", "left_anti").unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(docs.columns)
 
 
 def _shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -62,7 +62,7 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
-    return near_dedup.near_duplicates(documents(spark, sf_dir), width=3, percent=85)
+    return near_dedup.near_duplicates(documents(spark, sf_dir), width=3, percent=85).drop("row_key", "kept_key")
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -142,6 +142,14 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(k[0], len(sets[k]), c) for k, c in component.items()}
 
 
+def test_one_row_stays_of_near_duplicates(spark):
+    """Also where ids repeat or are null; a text goes only for its own copies."""
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
+    rows = [(1, a), (2, a + " end"), (2, b), (None, c), (None, c), (None, c + " end"), (5, d), (5, d), (6, ""), (None, None)]
+    left = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, (r.text or "")[:1]) for r in left) == Counter([(1, "a"), (2, "b"), (None, "c"), (5, "d"), (6, ""), (None, "")])
+
+
 def test_personal_data_rules():
     base = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
