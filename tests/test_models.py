@@ -73,6 +73,23 @@ def test_approx_knn_finds_most_true_neighbours(spark):
     assert close >= 0.9 * len(exact)
 
 
+def test_approx_neighbours_are_true_ones(spark):
+    """With the default settings, on features without clusters."""
+    rng = np.random.default_rng(11)
+    x, sx = rng.normal(size=(4000, 8)), rng.normal(size=(300, 8))
+    sx[0] = 9.0
+    found = {}
+    for r in neighbors.approx_neighbors(frame_from(spark, x, x[:, 0] > 0, sx)).collect():
+        found.setdefault(r["qidx"] - 5000, []).append((r["n_qidx"] - 1000, r["dist"]))
+    right = 0
+    for j, s in enumerate(sx):
+        d = np.sqrt(((x - s) ** 2).sum(axis=1))
+        true = np.argsort(d)[:5]
+        assert len(found[j]) == 5 and max(dist for _, dist in found[j]) <= 1.5 * d[true[-1]]
+        right += len(set(true) & {i for i, _ in found[j]})
+    assert right >= 0.9 * 5 * len(sx)
+
+
 def test_gaussian_naive_bayes_matches_numpy(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(30, 8))
