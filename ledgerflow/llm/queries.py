@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, personal_data, substring_dedup, toxicity
+from ledgerflow.llm import byte_bpe, collocations, exact_dedup, line_dedup, mixing, near_dedup, personal_data, secrets, substring_dedup, token_alignment, toxicity
 from ledgerflow.llm.pretokens import Ranks, read_ranks
 from ledgerflow.sources.tables import read_table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,6 +28,11 @@ def ranks(spark: SparkSession, folder: str | None = None) -> Ranks:
     return read_ranks(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS))
 
 
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand together most strongly, of those found 100 times."""
+    return collocations.collocations(documents(spark, sf_dir))
+
+
 def held_out() -> Column:
     """Documents that no classifier learns from: a fifth, by a hash of doc_id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
@@ -45,6 +51,19 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def secret_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of passwords, access keys, private keys and signed tokens of each document.
+
+    The counts and base_sha256 cover what the rules find, spans also keys and tokens whose
+    structure was confirmed.
+    """
+    found = secrets.find_secrets(documents(spark, sf_dir))
+    by_rule = F.filter("spans", lambda s: s["kind"].isin(*secrets.RULES))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words or more that occur elsewhere."""
     left = substring_dedup.remove_repeated_passages(documents(spark, sf_dir).select("doc_id", "text"))
@@ -60,6 +79,12 @@ def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
                          F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the tokens of two tokenizers fit together in each document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED)
+    return token_alignment.align(documents(spark, sf_dir).select("doc_id", "text"), token_alignment.read_vocabularies(*files))
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_dedup.near_duplicates(documents(spark, sf_dir), width=3, percent=85).drop("row_key", "kept_key")
