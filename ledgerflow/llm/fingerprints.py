@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import Batch, map_batches
 from ledgerflow.llm.hashing import mix, words
 
 BITS = 128
@@ -61,14 +60,8 @@ def add_fingerprints(docs: DataFrame, text: str = "text", fingerprint: str = "fi
     have all bits 0. A column named like the new one is replaced; all others are kept.
     Repeated rows give repeated rows, an empty table none.
     """
-    docs = docs.drop(fingerprint)
-
-    def run(batch: Batch) -> Batch:
-        found = pa.array(_fingerprints(batch.column(text)), pa.string())
-        return pa.record_batch([*batch.columns, found], names=[*batch.schema.names, fingerprint])
-
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(docs, run, f"{kinds}, `{fingerprint}` string")
+    made = F.arrow_udf(lambda texts: pa.array(_fingerprints(texts), pa.string()), "string", F.ArrowUDFType.SCALAR)
+    return docs.drop(fingerprint).withColumn(fingerprint, made(text))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
@@ -130,7 +130,7 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of a text column in chunks of about a megabyte of whole texts.
+    """Words of a text column in chunks of about ``CHUNK_BYTES`` of whole texts.
 
     ``lower`` hashes A-Z as a-z. Memory follows the chunk, or the longest single text.
     """

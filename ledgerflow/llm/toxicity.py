@@ -11,18 +11,18 @@ the isotonic calibration, so none of them judges texts it has learned from.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import Batch, map_batches
+from ledgerflow.llm.arrow import Batch, lists, map_batches
 from ledgerflow.llm.hashing import Words, mix, word_slices, words
 from ledgerflow.session import written
 
@@ -71,14 +71,16 @@ def _strength(hashes: np.ndarray, terms: np.ndarray, strengths: np.ndarray) -> n
     return np.where(terms[at] == hashes, strengths[at], 0.0)
 
 
-def features(docs: DataFrame, terms: np.ndarray, strengths: np.ndarray) -> DataFrame:
-    """``docs`` with a double for each of FEATURES, which are zeros where there are no words."""
-    rest = [f for f in docs.schema if f.name not in FEATURES]
+def features(terms: np.ndarray, strengths: np.ndarray) -> Callable[[str], Column]:
+    """A function of a text column that gives FEATURES as an array, all 0 where there are no words.
+
+    Only these numbers come back from Python; all other columns stay where they are.
+    """
     you = _hashes(SECOND_PERSON)
 
-    def run(batch: Batch) -> Batch:
+    def run(texts: pa.Array) -> pa.Array:
         parts = []
-        for found in words(batch.column("text"), lower=True):
+        for found in words(texts, lower=True):
             n, doc = found.counts(), np.repeat(np.arange(len(found)), found.counts())
             total = lambda values: np.bincount(doc, weights=values, minlength=len(found))
             whole, stems = _terms(found)
@@ -104,12 +106,10 @@ def features(docs: DataFrame, terms: np.ndarray, strengths: np.ndarray) -> DataF
             size, each = np.maximum(np.diff(found.offsets), 1), np.maximum(n, 1)
             parts.append(np.stack([total(hit), total(strength) / each, best, kinds, total(near), np.diff(upper[found.offsets]) / size,
                                    np.diff(marks[found.offsets]) / size, total(inner > 0) / each, np.log1p(n)], axis=1))
-        table = np.concatenate(parts)
-        return pa.record_batch([*(batch.column(f.name) for f in rest), *(pa.array(table[:, k]) for k in range(len(FEATURES)))],
-                               names=[*(f.name for f in rest), *FEATURES])
+        table = np.concatenate([np.zeros((0, len(FEATURES))), *parts])
+        return lists(table.ravel(), np.full(len(table), len(FEATURES)))
 
-    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rest)
-    return map_batches(docs, run, kinds + ", ".join(f"{f} double" for f in FEATURES))
+    return F.arrow_udf(run, "array<double>", F.ArrowUDFType.SCALAR)
 
 
 def learn_lexicon(labelled: DataFrame, most_terms: int = 5000, least_docs: int = 3, least_ratio: float = 8.0) -> tuple[np.ndarray, np.ndarray]:
@@ -162,9 +162,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 24_000) -> Toxicity
     sample = labelled_sample(docs, labels, most_rows)
     sample = written(sample.withColumn("part", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(10))), "toxicity-sample")
     terms, strengths = learn_lexicon(sample.where("part < 5"))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    rows = written(features(sample.where("part >= 5"), terms, strengths).drop("text"), "toxicity-features")
-    rows = vectors.transform(rows)
+    rows = written(sample.where("part >= 5").select("toxic", "weight", "part", features(terms, strengths)("text").alias("values")), "toxicity-features")
+    rows = rows.withColumn("features", array_to_vector("values"))
     taught = rows.select((F.col("part") < 8).alias("taught"), "toxic").distinct()
     seen = {(r.taught, r.toxic) for r in taught.collect()}
     if len(seen) < 4:
@@ -179,14 +178,12 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``docs`` with ``score``, the calibrated probability of being toxic.
 
     Null and empty texts are scored like any other, from features that are all 0. Without a
-    model every score is 0. Columns named like a feature are dropped, all others kept.
-    Repeated rows give repeated rows, an empty table none.
+    model every score is 0. A column named score is replaced, all others are kept. Repeated
+    rows give repeated rows, an empty table none.
     """
-    kept = [c for c in docs.columns if c not in ("score", *FEATURES)]
+    docs = docs.drop("score")
     if model is None:
-        return docs.select(*kept, F.lit(0.0).alias("score"))
-    rows = features(docs.select(*kept), model.terms, model.strengths)
-    packed = rows.select(F.struct(*kept).alias("row"), *FEATURES)
-    judged = model.trees.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(packed))
-    raw = judged.select("row", vector_to_array("probability")[1].alias("raw"))
+        return docs.withColumn("score", F.lit(0.0))
+    rows = docs.select(F.struct("*").alias("row"), array_to_vector(features(model.terms, model.strengths)("text")).alias("features"))
+    raw = model.trees.transform(rows).select("row", vector_to_array("probability")[1].alias("raw"))
     return model.calibration.transform(raw).select("row.*", "score")
