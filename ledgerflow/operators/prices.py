@@ -30,10 +30,10 @@ def unique_trades(trades: DataFrame) -> DataFrame:
 
 
 def closes_from_trades(trades: DataFrame) -> DataFrame:
-    """Close (last trade by time, ties by greater tick id), distinct trade ids and volume per day."""
+    """Close (last trade by time, ties by greater tick id, then price), number of trades and volume per day."""
     return trades.groupBy("symbol", "trade_date").agg(
-        F.max_by(F.col("price"), F.struct("ts", "tick_id")).alias("close"),
-        F.count_distinct("tick_id").alias("n_trades"),
+        F.max_by(F.col("price"), F.struct("ts", "tick_id", "price")).alias("close"),
+        F.count(F.lit(1)).alias("n_trades"),
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"))
 
 

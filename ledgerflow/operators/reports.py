@@ -44,13 +44,13 @@ def profile_outcomes(profile_replies: DataFrame) -> DataFrame:
     """Current market cap (plain decimal text) and price per looked-up symbol.
 
     The outcome of a lookup is its last attempt (equal attempt numbers: the later fetch,
-    then the greater body text, so the choice never depends on row order). A blank symbol,
+    then the greater body text and status, so the choice never depends on row order). A blank symbol,
     a non-200 status or a body that is not an array starting with an object gives nulls.
     """
     last = (profile_replies
             .groupBy("symbol")
             .agg(F.count(F.lit(1)).cast("int").alias("attempts"),
-                 F.max_by(F.struct("status", "body"), F.struct("attempt", "fetched_at", "body")).alias("last")))
+                 F.max_by(F.struct("status", "body"), F.struct("attempt", "fetched_at", "body", "status")).alias("last")))
     v = jf.parse(F.col("last.body"))
     first = F.try_variant_get(v, "$[0]", "variant")
     usable = ((F.trim(F.col("symbol")) != "") & (F.col("last.status") == 200)

@@ -33,7 +33,8 @@ def clean_number_sql(m: str, t: str, data_type: T.DataType) -> str:
     number = jf.NUMBER_TYPES_SQL.format(t=t)
     if isinstance(data_type, T.LongType):
         dec = f"coalesce(CASE WHEN {number} THEN try_variant_get({m}, '$', 'decimal(38,18)') END, {from_text.format('DECIMAL(38,18)')})"
-        return f"CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END"
+        # Decimals round after 18 places, so the fraction is judged by its digits.
+        return f"CASE WHEN {dec} = floor({dec}) AND NOT {text} RLIKE '[.][0-9]*[1-9][0-9]*$' THEN try_cast({dec} AS BIGINT) END"
     return f"coalesce(CASE WHEN {number} THEN CAST({m} AS DOUBLE) END, {from_text.format('DOUBLE')})"
 
 
@@ -174,22 +175,29 @@ MASTER_COLUMNS = ["symbol", "qidx", "fiscal_year", "quarter", "has_income", "has
                   "freeCashFlow", "cf_netIncome"]
 
 
+GAP_STEP = 1 << 16  # quarters of a gap that one row is spread to at a time
+
+
 def fill_missing_quarters(master: DataFrame, carry: tuple[str, ...] = ("revenue",)) -> DataFrame:
     """Every quarter between each symbol's first and last, flagged when inserted.
 
     Inserted rows keep null amounts; ``<c>_carried`` holds the latest non-null value at or
-    before the quarter, never a later one. The quarter range per symbol is generated with
-    ``sequence`` and joined back on (symbol, qidx).
+    before the quarter, never a later one. Both are read off the row before each gap, so windows
+    see existing rows alone, and a gap is spread over rows in bounded steps: one absurd year
+    makes many rows, but never a large one.
     """
-    span = master.groupBy("symbol").agg(F.min("qidx").alias("lo"), F.max("qidx").alias("hi"))
-    grid = span.select("symbol", F.explode(F.sequence("lo", "hi")).alias("qidx"))
-    present = master.select("symbol", "qidx", F.lit(True).alias("_here"), *carry)
-    dense = grid.join(present, ["symbol", "qidx"], "left")
-    w = Window.partitionBy("symbol").orderBy("qidx").rowsBetween(Window.unboundedPreceding, 0)
+    by_quarter = Window.partitionBy("symbol").orderBy("qidx")
+    upto = by_quarter.rowsBetween(Window.unboundedPreceding, 0)
+    known = master.select("symbol", F.col("qidx").cast("long").alias("at"), *carry,
+                          F.coalesce(F.lead("qidx").over(by_quarter) - 1, "qidx").cast("long").alias("last"),
+                          *[F.last(c, ignorenulls=True).over(upto).alias(c + "_carried") for c in carry])
+    steps = known.withColumn("step", F.explode(F.sequence("at", "last", F.lit(GAP_STEP))))
+    dense = steps.withColumn("quarter_at", F.explode(F.sequence("step", F.least("last", F.col("step") + GAP_STEP - 1))))
+    qidx, missing = F.col("quarter_at"), F.col("quarter_at") != F.col("at")
     return dense.select(
-        "symbol", "qidx",
-        F.floor(F.col("qidx") / 4).cast("int").alias("fiscal_year"),
-        (F.col("qidx") % 4 + 1).cast("int").alias("quarter"),
-        F.col("_here").isNull().alias("is_missing"),
-        *carry,
-        *[F.last(c, ignorenulls=True).over(w).alias(c + "_carried") for c in carry])
+        "symbol", qidx.cast("int").alias("qidx"),
+        F.floor(qidx / 4).cast("int").alias("fiscal_year"),
+        (qidx % 4 + 1).cast("int").alias("quarter"),
+        missing.alias("is_missing"),
+        *[F.when(~missing, F.col(c)).alias(c) for c in carry],
+        *[c + "_carried" for c in carry])

@@ -59,7 +59,15 @@ gradient_boosting = _query("gradient_boosting")
 newton_boosting = _query("newton_boosting")
 leafwise_boosting = _query("leafwise_boosting")
 rbf_svm = _query("rbf_svm")
-nearest_neighbors = _query("nearest_neighbors")
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str, target: str = "revenue", cutoff: float | None = None, k: int = 5) -> DataFrame:
+    """Next-quarter rise scores and implied amounts from the vote of the ``k`` nearest training rows."""
+    frame = model_frame(spark, data_dir, target, cutoff)
+    scores = neighbors.exact_knn(frame, k)
+    return suite.empty_output(frame) if scores is None else suite.as_model_output(scores, frame, "nearest_neighbors")
+
+
 gaussian_naive_bayes = _query("gaussian_naive_bayes")
 mlp_classifier = _query("mlp_classifier")
 

@@ -119,18 +119,11 @@ def _fit_symbol(num_trees: int, seed: int):
 
 
 def annual_income_rows(replies: DataFrame) -> DataFrame:
-    """Income objects of accepted replies requested without a period, keyed by the
-    requested symbol; the latest version per (symbol, fiscalYear, period)."""
+    """All income objects of accepted replies requested without a period, under the requested symbol."""
     income = replies.where((F.col("kind") == schemas.SERVICE_KINDS[schemas.INCOME]) & F.col("period").isNull())
-    elems = rp.statement_elements(rp.validate_replies(income)).select(
-        "requested_symbol", "reply_id", "ordinal", "fetched_at", F.to_json("element").alias("object"))
-    dec = decode.decode_values(elems, schemas.INCOME, keep=("requested_symbol", "reply_id", "ordinal", "fetched_at"),
-                               value="object")
-    dec = dec.drop("symbol").withColumnRenamed("requested_symbol", "symbol")
-    keyed = dec.where(F.col("fiscalYear").isNotNull() & F.col("period").isNotNull())
-    cols = [c for c in dec.columns]
-    order = [F.col("acceptedDate"), F.col("fetched_at"), F.col("reply_id"), F.col("ordinal")]
-    return filings.latest_rows(keyed, filings.FILING_KEY, order, cols)
+    elems = rp.statement_elements(rp.validate_replies(income)).select("requested_symbol", F.to_json("element").alias("object"))
+    dec = decode.decode_values(elems, schemas.INCOME, keep=("requested_symbol",), value="object")
+    return dec.drop("symbol").withColumnRenamed("requested_symbol", "symbol")
 
 
 def revenue_forecast_job(spark: SparkSession, data_dir: str, num_trees: int = 200, seed: int = 42) -> DataFrame:

@@ -1,8 +1,8 @@
 -- Current market cap (plain decimal text) and price per symbol from the last lookup attempt
--- (ties: later fetch, then greater body text).
+-- (ties: later fetch, then greater body text, then status).
 WITH ranked AS (
   SELECT *, count(*) OVER (PARTITION BY symbol) AS attempts,
-         row_number() OVER (PARTITION BY symbol ORDER BY attempt DESC, fetched_at DESC, body DESC NULLS LAST) AS rn
+         row_number() OVER (PARTITION BY symbol ORDER BY attempt DESC, fetched_at DESC, body DESC NULLS LAST, status DESC NULLS LAST) AS rn
   FROM profile_replies
 ), last AS (
   SELECT symbol, attempts, CASE WHEN json_valid(body) THEN body END AS body,

@@ -37,7 +37,7 @@ def write_report(report: DataFrame, path: str, order: list | None = None) -> str
     """Replace ``path`` with one CSV file and header; null is written as ``null`` and the
     empty string as nothing. Rows are sorted last so the saved order is the requested one."""
     out = report.orderBy(*order) if order else report
-    (out.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "null")
+    (out.coalesce(1).write.mode("overwrite").options(**TEXT_OPTIONS).option("nullValue", "null")
      .option("emptyValue", "").csv(path))
     return path
 

@@ -13,11 +13,11 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -95,18 +95,57 @@ def fetch(requests: DataFrame, transport, partitions: int = 8, min_interval: flo
     return cols.repartition(partitions).mapInPandas(run, FETCH_SCHEMA)
 
 
-def fetch_profiles(symbols: DataFrame, transport, partitions: int = 8, min_interval: float = 0.0,
-                   sleep=time.sleep) -> DataFrame:
-    """Look up each distinct symbol's market profile once, landing every attempt.
+PROFILE_COLUMNS = ["symbol", "attempt", "fetched_at", "status", "error", "body"]
+PROFILE_WAITS = (1.0, 2.0)  # seconds before the second and the third attempt
 
-    A network error is retried up to 3 attempts with waits of 1 s and 2 s; any reply, even
-    an empty or non-array one, ends the lookup. Blank symbols are never sent. The result has
-    the columns of the landed profile table, so it feeds the same outcome reduction.
+#: Takes the symbols to look up and the number of the attempt; gives symbol, fetched_at, status, error and body.
+ProfileService = Callable[[DataFrame, int], DataFrame]
+
+
+def profile_service(transport, partitions: int = 8, min_interval: float = 0.0) -> ProfileService:
+    """Looks profiles up at the market-data service, one request for each symbol."""
+
+    def answer(symbols: DataFrame, attempt: int) -> DataFrame:
+        paths = symbols.select(F.lit("profile").alias("kind"), "symbol", F.lit(None).cast("string").alias("period"),
+                               F.concat(F.lit("/stable/profile?symbol="), F.url_encode("symbol")).alias("path"))
+        return fetch(paths, transport, partitions=partitions, min_interval=min_interval)
+
+    return answer
+
+
+def replayed(landed: DataFrame) -> ProfileService:
+    """Answers from landed replies: the n-th attempt for a symbol gets its n-th reply."""
+    order = Window.partitionBy("symbol").orderBy("attempt", "fetched_at", "body", "status", "error")
+    known = landed.withColumn("nth", F.row_number().over(order))
+
+    def answer(symbols: DataFrame, attempt: int) -> DataFrame:
+        found = symbols.join(known.where(F.col("nth") == attempt).drop("attempt"), "symbol", "left")
+        return found.withColumn("error", F.when(F.col("nth").isNull(), "no reply").otherwise(F.col("error")))
+
+    return answer
+
+
+def fetch_profiles(symbols: DataFrame, service: ProfileService, out_dir: str,
+                   waits: tuple[float, ...] = PROFILE_WAITS, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """One row for every request sent while looking up the market profile of each symbol.
+
+    Each round requests all symbols whose last landed attempt failed, and lands the replies in
+    ``out_dir`` before they are read, so nothing is sent again, however often the result is
+    read. A lookup fails without status 200 or without a body of valid JSON; an empty array is
+    a reply like any other. Null and blank symbols are never sent. The result has the columns
+    of the landed profile table, so it feeds the same outcome reduction.
     """
-    wanted = (symbols.select("symbol").where(F.col("symbol").isNotNull() & (F.trim("symbol") != ""))
-              .distinct())
-    requests = wanted.select(F.lit("profile").alias("kind"), "symbol", F.lit(None).cast("string").alias("period"),
-                             F.concat(F.lit("/stable/profile?symbol="), F.url_encode("symbol")).alias("path"))
-    landed = fetch(requests, transport, partitions=partitions, min_interval=min_interval, max_attempts=3,
-                   waits=(1.0, 2.0), sleep=sleep)
-    return landed.select("symbol", "attempt", "wait_before", "fetched_at", "status", "error", "body")
+    spark, rounds = symbols.sparkSession, []
+    wanted = symbols.where(F.trim("symbol") != "").select("symbol").distinct()
+    for attempt, wait in enumerate((0.0, *waits), start=1):
+        if wait:
+            sleep(wait)
+        replies = service(wanted, attempt).withColumn("attempt", F.lit(attempt)).select(PROFILE_COLUMNS)
+        rounds.append(f"{out_dir.rstrip('/')}/round-{attempt}")
+        replies.write.parquet(rounds[-1])
+        replies = spark.read.schema(replies.schema).parquet(rounds[-1])
+        good = (F.col("status") == 200) & F.try_parse_json("body").isNotNull()
+        wanted = replies.where(~F.coalesce(good, F.lit(False))).select("symbol")
+        if wanted.isEmpty():
+            break
+    return spark.read.schema(replies.schema).parquet(*rounds)

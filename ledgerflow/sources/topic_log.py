@@ -9,6 +9,7 @@ layout, so recomputing a segment gives the same offsets. A broker can take the p
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,37 @@ def read_log(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(*paths)
 
 
+Offsets = str | dict[str, dict[int, int]]
+
+
+def kafka_options(servers: str, topics: list[str], starting: Offsets = "earliest", ending: Offsets | None = None) -> dict[str, str]:
+    """Options of Spark's ``kafka`` source.
+
+    Offsets are ``earliest``, ``latest`` or one for each partition of each topic, where -2 stands
+    for the earliest and -1 for the latest. Only bounded reads have ending ones.
+    """
+    text = lambda offsets: offsets if isinstance(offsets, str) else json.dumps(
+        {topic: {str(partition): offset for partition, offset in parts.items()} for topic, parts in offsets.items()})
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": text(starting)}
+    return options if ending is None else options | {"endingOffsets": text(ending)}
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records of a broker with the columns of the landed log."""
+    return records.select("topic", F.col("partition").alias("kpartition"), F.col("offset").alias("koffset"), F.col("key").cast("string").alias("key"),
+                          F.col("value").cast("string").alias("value"), F.col("timestamp").alias("published_at"))
+
+
+def read_kafka(spark: SparkSession, servers: str, topics: list[str], starting: Offsets = "earliest", ending: Offsets = "latest") -> DataFrame:
+    """Messages between two offsets; needs the Kafka connector on the classpath."""
+    return from_kafka(spark.read.format("kafka").options(**kafka_options(servers, topics, starting, ending)).load())
+
+
+def stream_kafka(spark: SparkSession, servers: str, topics: list[str], starting: Offsets = "earliest", per_batch: int = 1_000_000) -> DataFrame:
+    """The same as a stream, with at most ``per_batch`` messages in each micro-batch."""
+    return from_kafka(spark.readStream.format("kafka").options(**kafka_options(servers, topics, starting)).option("maxOffsetsPerTrigger", per_batch).load())
+
+
 def assign_offsets(new: DataFrame, existing: DataFrame | None, partitions: int,
                    order: list[str]) -> DataFrame:
     """Give new messages a partition (hash of the key) and the next offsets in it.

@@ -103,38 +103,55 @@ def test_csv_sinks_and_catalog(spark):
     assert spark.table("TESTDB.Some_Table").count() == 1
 
 
-class ScriptedTransport:
-    """Replays made-up replies per request path: 'fail' raises a network error."""
+class CountingTransport:
+    """Made-up replies by path; every request leaves a line in a file."""
 
-    def __init__(self, script):
-        self.script = script
-        self.calls = {}
+    def __init__(self, replies, log):
+        self.replies, self.log = replies, log
 
     def get(self, path):
-        n = self.calls.get(path, 0)
-        self.calls[path] = n + 1
-        step = self.script.get(path, ["[]"])[min(n, len(self.script.get(path, ["[]"])) - 1)]
-        if step == "fail":
-            return None, None, "ConnectionError: made up"
-        return 200, step, None
+        with open(self.log, "a") as f:
+            f.write(path + "\n")
+        return self.replies.get(path.split("=")[1], (None, None, "ConnectionError: made up"))
 
 
-def test_profile_lookup_retries_only_network_errors(spark):
+def test_profile_lookups_retry_in_landed_rounds(spark, tmp_path):
+    from ledgerflow.sources import http
+    replies = {"A": (200, '[{"price": 12.5}]', None), "EMPTY": (200, "[]", None), "BUSY": (429, "{}", None), "TEXT": (200, "<html>", None)}
+    service = http.profile_service(CountingTransport(replies, str(tmp_path / "log")), partitions=2)
+    symbols = spark.createDataFrame([(s,) for s in ("A", "A", "EMPTY", "BUSY", "TEXT", "GONE", " ", "", None)], "symbol string")
+    waits = []
+    landed = http.fetch_profiles(symbols, service, str(tmp_path / "landed"), sleep=waits.append)
+    expected = {("A", 1), ("EMPTY", 1), *((s, k) for s in ("BUSY", "TEXT", "GONE") for k in (1, 2, 3))}
+    for _ in range(2):
+        rows = landed.collect()
+        assert {(r.symbol, r.attempt) for r in rows} == expected and len(rows) == len(expected)
+    assert waits == [1.0, 2.0]
+    assert len((tmp_path / "log").read_text().splitlines()) == len(expected)
+
+
+def test_profile_lookups_replayed_from_landed_replies(spark, tmp_path):
     from ledgerflow.operators import reports
     from ledgerflow.sources import http
     good = '[{"marketCap": 5000000000000, "price": 12.5}]'
-    script = {"/stable/profile?symbol=A": ["fail", "fail", good], "/stable/profile?symbol=B": ["fail"],
-              "/stable/profile?symbol=C": ["[]"]}
-    symbols = spark.createDataFrame([("A",), ("B",), ("C",), (" ",), ("A",)], "symbol string")
-    landed = http.fetch_profiles(symbols, ScriptedTransport(script), partitions=2, sleep=lambda s: None).cache()
-    attempts = {}
-    for r in landed.collect():
-        attempts.setdefault(r["symbol"], []).append((r["attempt"], r["wait_before"]))
-    assert sorted(attempts["A"]) == [(1, 0.0), (2, 1.0), (3, 2.0)]
-    assert len(attempts["B"]) == 3 and len(attempts["C"]) == 1 and " " not in attempts
-    out = {r["symbol"]: r for r in reports.profile_outcomes(landed).collect()}
-    assert out["A"]["current_market_cap"] == "5000000000000" and out["A"]["current_price"] == 12.5
-    assert out["B"]["current_market_cap"] is None and out["C"]["current_price"] is None
+    landed = spark.createDataFrame([("A", 1, None, "timeout", None), ("A", 1, 200, None, "[{"), ("A", 2, 200, None, good), ("A", 3, 200, None, "[]"), ("B", 1, None, "timeout", None)],
+                                   "symbol string, attempt int, status int, error string, body string").selectExpr("*", "timestamp'2026-01-01' as fetched_at")
+    found = http.fetch_profiles(landed.select("symbol"), http.replayed(landed), str(tmp_path / "landed"), sleep=lambda s: None)
+    assert sorted((r.symbol, r.attempt, r.error) for r in found.collect()) == [
+        ("A", 1, "timeout"), ("A", 2, None), ("A", 3, None), ("B", 1, "timeout"), ("B", 2, "no reply"), ("B", 3, "no reply")]
+    caps = {r.symbol: r.current_market_cap for r in reports.profile_outcomes(found).collect()}
+    assert caps == {"A": "5000000000000", "B": None}
+
+
+def test_broker_records_have_the_columns_of_the_landed_log(spark):
+    from ledgerflow import schemas
+    record = spark.createDataFrame([(bytearray(b"K"), bytearray("{é}".encode()), "fin.income", 3, 7)], "key binary, value binary, topic string, partition int, offset long")
+    found = topic_log.from_kafka(record.selectExpr("*", "timestamp'2026-01-01' as timestamp", "0 as timestampType"))
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in schemas.MESSAGE_SCHEMA]
+    assert found.first()[:5] == ("fin.income", 3, 7, "K", "{é}")
+    options = topic_log.kafka_options("host:9092", ["a", "b"], {"a": {0: 5}, "b": {0: -2}}, "latest")
+    assert options == {"kafka.bootstrap.servers": "host:9092", "subscribe": "a,b", "startingOffsets": '{"a": {"0": 5}, "b": {"0": -2}}', "endingOffsets": "latest"}
+    assert "endingOffsets" not in topic_log.kafka_options("host:9092", ["a"])
 
 
 def test_offsets_are_dense_per_partition_over_many_tasks(spark):
