@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import prices, reports, warehouse
+from ledgerflow.plans import publishing
 from ledgerflow.sources import files
 
 
@@ -45,3 +46,12 @@ def test_gaps_are_filled_in_bounded_steps(spark):
         (8004, 2001, 1, True, None, 5), (8005, 2001, 2, False, 7, 7), (1, 0, 2, False, None, None)]
     far = filled.where("symbol = 'C'").agg(F.count(F.lit(1)), F.min("qidx"), F.max("qidx"), F.sum(F.col("is_missing").cast("int"))).first()
     assert tuple(far) == (20_000_003 - 8000 + 1, 8000, 20_000_003, 20_000_003 - 8000 - 1)
+
+
+def test_annual_objects_without_year_or_period_count(spark):
+    body = json.dumps([{"date": "2025-12-31", "fiscalYear": "2025", "period": "FY", "revenue": 3}, {"date": "2025-12-31", "fiscalYear": "2025", "period": "FY", "revenue": 4},
+                       {"date": "2024-12-31", "revenue": 2}, {"date": "2023-12-31", "symbol": "OTHER", "revenue": 1}])
+    rows = [(1, "income-statement", "A", None, 200, body), (2, "income-statement", "A", "Q1", 200, body), (3, "income-statement", "B", None, 500, body), (4, "income-statement", "B", None, 200, "[]")]
+    replies = spark.createDataFrame(rows, "reply_id long, kind string, symbol string, period string, status int, body string").withColumn("fetched_at", F.expr("timestamp'2026-01-05'"))
+    found = publishing.annual_income_rows(replies).collect()
+    assert sorted((r.symbol, r.date, r.revenue) for r in found) == [("A", "2023-12-31", 1), ("A", "2024-12-31", 2), ("A", "2025-12-31", 3), ("A", "2025-12-31", 4)]
