@@ -75,16 +75,12 @@ def normalized(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def date_normalization(messages: DataFrame) -> DataFrame:
-    """Typed dates, standard quarter and quarter index for every statement message."""
-    text_fields = [(n, T.StringType(), (n,)) for n in ("symbol", "fiscalYear", "period", "date", "acceptedDate")]
-    parts = []
-    for kind in (schemas.INCOME, schemas.BALANCE, schemas.CASH_FLOW):
-        rows = topic_rows(messages, schemas.TOPICS[kind])
-        filing = ("filing_text", T.StringType(), decode.source_keys(kind, "fillingDate" if kind == schemas.CASH_FLOW
-                                                                    else "filingDate"))
-        parts.append(jf.decode_object_fields(rows, "value", ("topic", "kpartition", "koffset", "published_at"),
-                                             text_fields + [filing]))
-    allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Typed dates, standard quarter and quarter index for every statement message, from one scan of the log."""
+    filing = {"filing": decode.source_keys(schemas.INCOME, "filingDate"), "cash_filing": decode.source_keys(schemas.CASH_FLOW, "fillingDate")}
+    keys = {n: (n,) for n in ("symbol", "fiscalYear", "period", "date", "acceptedDate")} | filing
+    allrows = jf.decode_object_fields(messages.where(F.col("topic").isin(*schemas.TOPICS.values())), "value",
+                                      ("topic", "kpartition", "koffset", "published_at"), [(n, T.StringType(), k) for n, k in keys.items()])
+    is_cash = F.col("topic") == schemas.TOPICS[schemas.CASH_FLOW]
     fy = dates.int_year(F.col("fiscalYear"))
     q = dates.quarter_number(F.col("period"))
     return allrows.select(
@@ -92,7 +88,7 @@ def date_normalization(messages: DataFrame) -> DataFrame:
         F.trim(F.col("symbol")).alias("symbol"), fy.alias("fiscal_year"), q.alias("quarter"),
         dates.quarter_index(fy, q).alias("qidx"),
         dates.flexible_date(F.col("date")).alias("date"),
-        dates.flexible_date(F.col("filing_text")).alias("filing_date"),
+        dates.flexible_date(F.when(is_cash, F.col("cash_filing")).otherwise(F.col("filing"))).alias("filing_date"),
         dates.accepted_timestamp(F.col("acceptedDate")).alias("accepted_at"))
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
-from ledgerflow.operators import features, warehouse
-from ledgerflow.sources import tables
+from ledgerflow.operators import decode, features, warehouse
+from ledgerflow.session import fresh_dir
+from ledgerflow.sources import master_store, tables
 
 
 def numeric_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +83,13 @@ def model_vectors(spark: SparkSession, data_dir: str, cutoff: float | None = Non
     """Standardized feature vectors with training-only statistics."""
     panel = features.quarterly_feature_panel(_master(spark, data_dir)).cache()
     return features.model_vectors(panel, cutoff)
+
+
+def master_change_feed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Quarters of the master table that each night added or changed.
+
+    With the ``store`` of an earlier run, only messages of later nights are read.
+    """
+    store = store or fresh_dir(spark, "master-store")
+    master_store.update(decode.repaired_log(tables.messages(spark, data_dir)), store)
+    return master_store.change_feed(spark, store)
