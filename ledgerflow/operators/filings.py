@@ -44,10 +44,10 @@ def latest_income_filings(income: DataFrame, columns: list[str] | None = None) -
 MODEL_INPUTS = ["date", "revenue", "netIncome", "eps", "grossProfit", "operatingIncome"]
 
 
-def model_inputs(filings: DataFrame, eps_column: str = "eps") -> DataFrame:
-    """Forecast inputs; basic EPS is reported under the name epsDiluted by default."""
+def model_inputs(filings: DataFrame, eps_column: str = "eps", more: tuple[str, ...] = ()) -> DataFrame:
+    """Forecast inputs and ``more``; basic EPS is reported under the name epsDiluted by default."""
     return filings.select(*FILING_KEY, "date", "revenue", "netIncome",
-                          F.col(eps_column).alias("epsDiluted"), "grossProfit", "operatingIncome")
+                          F.col(eps_column).alias("epsDiluted"), "grossProfit", "operatingIncome", *more)
 
 
 def margins(inputs: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ def _present(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
 
 
-def drop_incomplete(inputs: DataFrame) -> DataFrame:
-    """Rows with a valid date and non-null, non-NaN revenue, net income, EPS and margins."""
+def drop_incomplete(inputs: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with a valid date and non-null, non-NaN revenue, net income, EPS and margins, with ``more``."""
     typed = inputs.select(
         *FILING_KEY, iso_date(F.col("date")).alias("date"), "revenue", "netIncome", "epsDiluted",
         amounts.ratio("grossProfit", "revenue").alias("gross_margin"),
-        amounts.ratio("operatingIncome", "revenue").alias("operating_margin"))
+        amounts.ratio("operatingIncome", "revenue").alias("operating_margin"), *more)
     keep = F.col("date").isNotNull()
     for c in MODEL_VALUES:
         keep = keep & _present(c)

@@ -12,14 +12,13 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.operators import master_changes
-from ledgerflow.session import use_utc, written
+from ledgerflow.session import stored, use_utc, written
 
 COMMIT = "run string, night date, buckets array<int>, n_buckets int"
 CHANGES = ("night date, symbol string, qidx int, change string, changed_fields array<string>, "
@@ -35,12 +34,8 @@ def _state_schema() -> T.StructType:
 
 def commits(spark: SparkSession, store: str) -> list[Row]:
     """Finished runs, oldest first: one line for each."""
-    try:
-        return sorted(spark.read.schema(COMMIT).parquet(f"{store}/commits").collect(), key=lambda c: c.night)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
+    lines = stored(spark, f"{store}/commits", COMMIT)
+    return sorted(lines.collect(), key=lambda c: c.night) if lines else []
 
 
 def _filings(spark: SparkSession, store: str, done: list[Row], buckets: set[int] | None = None) -> DataFrame:
