@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import decode, filings, forecast
+from ledgerflow.operators import decode, filings, forecast, intervals
 from ledgerflow.sources import tables
 
 
@@ -121,9 +121,21 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str, num_trees: int = 2
 
     Works on the repaired log, in which income numbers are plain JSON.
     """
+    lagged = filings.lag_features(_repaired_rows(spark, data_dir))
+    return forecast.backtest(forecast.feature_matrix(lagged, more=("date",)), num_trees)
+
+
+def _repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     log = decode.repaired_log(tables.messages(spark, data_dir))
-    clean = filings.drop_incomplete(filings.model_inputs(income_filings_from(log, filings.MODEL_INPUTS)))
-    return forecast.backtest(forecast.feature_matrix(filings.lag_features(clean), more=("date",)), num_trees)
+    return filings.drop_incomplete(filings.model_inputs(income_filings_from(log, filings.MODEL_INPUTS)))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, level: float = 0.8, num_trees: int = 20) -> DataFrame:
+    """Next-quarter forecasts with ranges that hold the share ``level`` of the true values.
+
+    Works on the repaired log, as the backtest does.
+    """
+    return intervals.with_ranges(intervals.scored_in_time(_repaired_rows(spark, data_dir), num_trees), level)
 
 
 def single_symbol_forecast(spark: SparkSession, data_dir: str, symbol: str | None = None,
