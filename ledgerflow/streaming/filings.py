@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import decode, filings, forecast, warehouse
+from ledgerflow.session import written
 
 MESSAGE = ("published_at", "kpartition", "koffset")
 
@@ -47,7 +48,7 @@ def stored_forests(log: DataFrame, cutoff: datetime, folder: str) -> forecast.Fo
     if not models:
         income = decode.decode_income(log.where(F.col("published_at") < F.lit(cutoff)), keep=MESSAGE)
         clean = filings.drop_incomplete(filings.model_inputs(filings.latest_income_filings(income, filings.MODEL_INPUTS)))
-        models = forecast.fit_forests(forecast.feature_matrix(filings.lag_features(clean)))
+        models = forecast.fit_forests(written(forecast.feature_matrix(filings.lag_features(clean)), "training-rows"))
         models.save(folder)
     return models
 

@@ -118,3 +118,10 @@ def test_model_inputs_reports_basic_eps_and_latest_filing(spark):
     inc = decode.decode_income(m, keep=("kpartition", "koffset", "published_at"))
     rows = filings.model_inputs(filings.latest_income_filings(inc)).collect()
     assert len(rows) == 1 and rows[0]["revenue"] == 200 and rows[0]["epsDiluted"] == 2.0
+
+
+def test_conditions_on_decoded_fields_do_not_parse_messages_again(spark, capsys):
+    log = spark.createDataFrame(builders.planted_messages(n_symbols=1, n_quarters=2), builders.MESSAGE_DDL)
+    income = decode.decode_income(decode.repaired_log(log)).dropna(subset=filings.FILING_KEY)
+    filings.drop_incomplete(filings.model_inputs(income)).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
