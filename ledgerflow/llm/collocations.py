@@ -158,12 +158,17 @@ def _merge(cuts: list[bytes], least: int, part: int, runs: pa.Table) -> pa.Table
             end = window.find(_END, window.find(_END, window.find(_END) + 1) + 1) + 1
             first = window[:end] if end else window
             counts[first] = counts.get(first, 0) + n
-    for first, n in list(counts.items()):
-        items = first.split(_END)
-        for k in range(1, len(items) - 1):
-            prefix = _END.join(items[:k]) + _END
+    shorter: dict[bytes, int] = {}
+    for first, n in counts.items():          # each without its last word
+        prefix = first[:first.rfind(_END, 0, -1) + 1]
+        shorter[prefix] = shorter.get(prefix, 0) + n
+    languages: dict[bytes, int] = {}
+    for prefix, n in shorter.items():
+        language = prefix[:prefix.find(_END) + 1]
+        languages[language] = languages.get(language, 0) + n
+        if prefix != language:
             counts[prefix] = counts.get(prefix, 0) + n
-    kept = {p: n for p, n in counts.items() if n >= least or p in divided or p.count(_END) == 1}
+    kept = {p: n for p, n in counts.items() if n >= least or p in divided} | languages
     longer: dict[bytes, int] = {}
     for windows, times in opened():
         for window, n in zip(windows, times):
