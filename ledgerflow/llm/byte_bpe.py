@@ -9,6 +9,7 @@
 Words travel in packed lists and sequences as small compressed numbers, so what is moved is a
 fraction of the text. A word that stands in every text is one entry of each block. The texts
 are split twice, once for the words and once for the sequences, which saves writing either.
+Documents leave a block in small parts, so a task holds the ids of one part at a time.
 
 Decoding joins the table of token bytes to the ids.
 """
@@ -25,12 +26,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.arrow import Batch, map_batches
+from ledgerflow.llm.arrow import Batch, lists
 from ledgerflow.llm.hashing import buffers
 from ledgerflow.llm.pretokens import SPLIT, Ranks, WordEncoder
 
 BLOCK_BYTES = 1 << 24
-AT_ONCE = 1 << 20  # tokens or words put together at a time
+AT_ONCE = 1 << 18  # words put together at a time, or those of one longer text
 _PACKED = pa.schema([("block", pa.int64()), ("share", pa.int32()), ("rows", pa.binary()), ("numbers", pa.binary()), ("words", pa.binary())])
 
 
@@ -128,9 +129,9 @@ def _sequences(name: int, docs: Batch) -> Batch:
                                         "words": _pack(np.concatenate(sequences))}], schema=_PACKED)
 
 
-def _reassembled(block: pa.Table) -> pa.Table:
+def _reassembled(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sequences, places, sizes, ids = None, [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
-    for row in block.to_pylist():
+    for row in (row for batch in block for row in batch.to_pylist()):
         if row["share"] < 0:
             sequences = row
             continue
@@ -144,15 +145,15 @@ def _reassembled(block: pa.Table) -> pa.Table:
         raise ValueError("the documents gave other rows when they were read again; write them first")
     order = np.argsort(places)                              # by word number
     starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-    flat = [ids[:0]]
-    for at in range(0, len(words), AT_ONCE):
-        part = words[at:at + AT_ONCE]
-        n = sizes[part]
-        flat.append(ids[np.repeat(starts[part] - np.cumsum(n) + n, n) + np.arange(n.sum())])
-    ends = np.concatenate(([0], np.cumsum(sizes[words])))
-    bounds = ends[np.concatenate(([0], np.cumsum(_unpack(sequences["numbers"]), dtype=np.int64)))]
-    tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.concatenate(flat)))
-    return pa.table([pa.ipc.open_stream(sequences["rows"]).read_all().column(0), tokens], names=["doc_id", "tokens"])
+    rows = pa.ipc.open_stream(sequences["rows"]).read_all().column(0).combine_chunks()
+    bounds, at = np.concatenate(([0], np.cumsum(_unpack(sequences["numbers"]), dtype=np.int64))), 0
+    while at < len(rows):
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + AT_ONCE, side="right")) - 1)
+        part = words[bounds[at]:bounds[end]]
+        ends = np.concatenate(([0], np.cumsum(sizes[part])))
+        found = ids[np.repeat(starts[part] - ends[:-1], sizes[part]) + np.arange(ends[-1])]
+        yield pa.record_batch([rows.slice(at, end - at), lists(found, np.diff(ends[bounds[at:end + 1] - bounds[at]]))], names=["doc_id", "tokens"])
+        at = end
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -167,14 +168,13 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
         table[rank] = token
     sent = encoded.sparkSession.sparkContext.broadcast(table)
 
-    def join(batch: Batch) -> Batch:
-        every, known, joined = batch.column("tokens"), pa.array(sent.value, pa.binary()), []
-        for at in range(0, len(every), 500):
-            tokens = every.slice(at, 500)
+    def join(batches: Iterator[Batch]) -> Iterator[Batch]:
+        known = pa.array(sent.value, pa.binary())
+        for part in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
+            tokens = part.column("tokens")
             bounds = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy())))
             whole = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), known.take(tokens.flatten())), b"")
-            joined.append(pc.if_else(tokens.is_valid(), whole, None))
-        return pa.record_batch([*batch.columns, pa.concat_arrays(joined)], names=[*batch.schema.names, "bytes"])
+            yield pa.record_batch([*part.columns, pc.if_else(tokens.is_valid(), whole, None)], names=[*part.schema.names, "bytes"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return map_batches(encoded, join, f"{kinds}, bytes binary")
+    return encoded.mapInArrow(join, f"{kinds}, bytes binary")

@@ -10,6 +10,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -217,6 +219,20 @@ def test_tokens_match_the_tokenizer(docs, ranks):
     assert Counter((r.doc_id, tuple(r.tokens), bytes(r.bytes)) for r in found) == expected
 
 
+def test_documents_leave_a_block_in_parts(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "AT_ONCE", 50)
+    rows = [(k, r[1]) for k, r in enumerate(corpus())]
+    block = pa.RecordBatch.from_pylist([{"doc_id": k, "text": t} for k, t in rows], schema=pa.schema([("doc_id", pa.int64()), ("text", pa.string())]))
+    words = byte_bpe._words(0, block, 3).to_pylist()
+    for row in words:  # each word's id is its length
+        sizes = [len(w) for w in pa.ipc.open_stream(row["words"]).read_all().column(0).to_pylist()]
+        row["words"] = byte_bpe._pack(np.array([1] * len(sizes) + sizes, np.uint32))
+    parts = list(byte_bpe._reassembled(iter([byte_bpe._sequences(0, block), pa.RecordBatch.from_pylist(words, schema=byte_bpe._PACKED)])))
+    assert all(len(part) == 1 or len(part.column("tokens").flatten()) <= 50 for part in parts)
+    found = [(r["doc_id"], r["tokens"]) for part in parts for r in part.to_pylist()]
+    assert found == [(k, [len(w) for w in pretokens.SPLIT.findall(t or "")]) for k, t in rows]
+
+
 def test_counts_follow_edits(spark, docs, ranks):
     plain = tiktoken.Encoding("plain", pat_str=pretokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng, count = random.Random(1), token_counts._Counter(ranks)
