@@ -10,6 +10,7 @@ Words travel in packed lists and sequences as small compressed numbers, so what
 fraction of the text. A word that stands in every text is one entry of each block. The texts
 are split twice, once for the words and once for the sequences, which saves writing either.
 Documents leave a block in small parts, so a task holds the ids of one part at a time.
+Splitting and numbering work on whole columns, so no Python object is made for each word.
 
 Decoding joins the table of token bytes to the ids.
 """
@@ -17,6 +18,7 @@ Decoding joins the table of token bytes to the ids.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,8 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm.arrow import Batch, lists
-from ledgerflow.llm.hashing import buffers
-from ledgerflow.llm.pretokens import SPLIT, Ranks, WordEncoder
+from ledgerflow.llm.hashing import buffers, word_slices
+from ledgerflow.llm.pretokens import Ranks, WordEncoder, distinct, numbered
 
 BLOCK_BYTES = 1 << 24
 AT_ONCE = 1 << 18  # words put together at a time, or those of one longer text
@@ -37,7 +39,7 @@ _PACKED = pa.schema([("block", pa.int64()), ("share", pa.int32()), ("rows", pa.b
 
 def _pack(values: np.ndarray) -> bytes:
     """Numbers under 2**32, compressed with all low bytes first."""
-    return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+    return zlib.compress(np.ascontiguousarray(values.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
 
 
 def _unpack(blob: bytes) -> np.ndarray:
@@ -88,10 +90,10 @@ def encode(docs: DataFrame, ranks: Ranks, shares: int = 64) -> DataFrame:
                 ids = []
                 for word in pa.ipc.open_stream(blob).read_all().column(0).to_pylist():
                     if word not in known:
-                        known[word] = encoder(word)
+                        known[word] = array("I", encoder(word)).tobytes()
                     ids.append(known[word])
-                counts = np.fromiter(map(len, ids), np.uint32, len(ids))
-                out.append(_pack(np.concatenate([counts, np.fromiter((i for w in ids for i in w), np.uint32, counts.sum())])))
+                counts = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
+                out.append(_pack(np.concatenate([counts, np.frombuffer(b"".join(ids), np.uint32)])))
             yield part[["block", "share", "rows", "numbers"]].assign(words=out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -104,29 +106,22 @@ def encode(docs: DataFrame, ranks: Ranks, shares: int = 64) -> DataFrame:
 
 def _words(name: int, docs: Batch, shares: int) -> Batch:
     """The distinct words of a block with their numbers, one row for each share."""
-    number: dict[str, int] = {}
-    for text in docs.column("text"):
-        for word in SPLIT.findall(text.as_py() or ""):
-            number.setdefault(word, len(number))
-    dealt: dict[int, list[str]] = {}
-    for word in number:
-        dealt.setdefault(zlib.crc32(word.encode()) % shares, []).append(word)
-    rows = []
-    for share, words in dealt.items():
-        numbers = np.fromiter(map(number.get, words), np.uint32, len(words))
-        rows.append({"block": name, "share": share, "numbers": _pack(np.diff(numbers, prepend=np.uint32(0))), "words": _table(pa.array(words))})
+    words = distinct(docs.column("text"))
+    data, bounds = buffers(words)
+    dealt, rows = np.zeros(len(words), np.uint64), []
+    for at in range(0, len(words), 10_000):
+        ends = bounds[at:at + 10_001]
+        dealt[at:at + 10_000] = word_slices(data[ends[0]:ends[-1]], ends[:-1] - ends[0], ends[1:] - ends[0]) % np.uint64(shares)
+    for share in np.unique(dealt).tolist():
+        numbers = np.flatnonzero(dealt == share)
+        rows.append({"block": name, "share": share, "numbers": _pack(np.diff(numbers, prepend=0)), "words": _table(words.take(pa.array(numbers)))})
     return pa.RecordBatch.from_pylist(rows, schema=_PACKED)
 
 
 def _sequences(name: int, docs: Batch) -> Batch:
     """The word numbers of a block's texts by position, and the doc_ids, as share -1."""
-    number: dict[str, int] = {}
-    sequences = []
-    for text in docs.column("text"):
-        words = SPLIT.findall(text.as_py() or "")
-        sequences.append(np.fromiter([number.setdefault(w, len(number)) for w in words], np.uint32, len(words)))
-    return pa.RecordBatch.from_pylist([{"block": name, "share": -1, "rows": _table(docs.column("doc_id")), "numbers": _pack(np.fromiter(map(len, sequences), np.uint32)),
-                                        "words": _pack(np.concatenate(sequences))}], schema=_PACKED)
+    counts, numbers = numbered(docs.column("text"))
+    return pa.RecordBatch.from_pylist([{"block": name, "share": -1, "rows": _table(docs.column("doc_id")), "numbers": _pack(counts), "words": _pack(numbers)}], schema=_PACKED)
 
 
 def _reassembled(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

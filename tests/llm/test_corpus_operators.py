@@ -233,6 +233,19 @@ def test_documents_leave_a_block_in_parts(monkeypatch):
     assert found == [(k, [len(w) for w in pretokens.SPLIT.findall(t or "")]) for k, t in rows]
 
 
+def test_columns_are_split_like_single_texts():
+    """The texts are random signs, made up to hold apostrophes and white space of all kinds."""
+    rng = random.Random(8)
+    draw = lambda n: "".join(rng.choice("ab ''s\n\t re'lvtmdSé1!\u3000\xa0\x85\x1c\0漢²😀") for _ in range(n))
+    texts = [rng.choice([None, "", draw(3), draw(9), draw(200)]) for _ in range(5000)]
+    expected = [pretokens.SPLIT.findall(t or "") for t in texts]
+    for column in (pa.array(texts), pa.array(["cut off", *texts])[1:]):
+        (counts, numbers), words = pretokens.numbered(column), pretokens.distinct(column).to_pylist()
+        assert counts.tolist() == [len(e) for e in expected] and len(set(words)) == len(words)
+        assert [words[n] for n in numbers] == [w for e in expected for w in e]
+    assert not len(pretokens.distinct(pa.array([None, ""]))) and not len(pretokens.numbered(pa.array([], pa.string()))[1])
+
+
 def test_counts_follow_edits(spark, docs, ranks):
     plain = tiktoken.Encoding("plain", pat_str=pretokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng, count = random.Random(1), token_counts._Counter(ranks)
