@@ -2,9 +2,11 @@
 
 Each micro-batch appends only trades not yet stored (an anti-join against the stored trades
 of the same days, whose folders are selected by a partition filter), then recomputes the
-closes of every day the batch touched and overwrites just those day partitions. Re-running a batch
-after a failure is harmless: its trades are already stored and its days are recomputed to
-the same values. No watermark is used, so a trade arriving days late still updates its day.
+closes of every day the batch touched and overwrites just those day partitions. The first batch
+holds every trade of its days, so their closes come from the batch itself and its stored trades
+are not read back. Re-running a batch after a failure is harmless: its trades are already stored
+and its days are recomputed to the same values. No watermark is used, so a trade arriving days
+late still updates its day.
 """
 
 from __future__ import annotations
@@ -49,10 +51,12 @@ def apply_batch(batch: DataFrame, trades_dir: str, closes_dir: str) -> None:
             for c in same[1:]:
                 cond = cond & c
             new = fresh.alias("f").join(stored, cond, "left_anti")
+            new.write.mode("append").partitionBy("trade_date").parquet(trades_dir)
+            trades = spark.read.parquet(trades_dir)
         else:
-            new = fresh
-        new.write.mode("append").partitionBy("trade_date").parquet(trades_dir)
-        closes = prices.closes_from_trades(spark.read.parquet(trades_dir).where(touched))
+            fresh.write.mode("append").partitionBy("trade_date").parquet(trades_dir)
+            trades = fresh
+        closes = prices.closes_from_trades(trades.where(touched))
         # Closes are one row per symbol and day, so one file per day folder is enough.
         (closes.repartition("trade_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_date").parquet(closes_dir))

@@ -35,6 +35,28 @@ def test_daily_closes_stream_counts_each_trade_once_across_restarts(spark):
     assert [tuple(r) for r in batch_rows] == [(12.0, 3, 8)]
 
 
+def test_first_closes_come_from_the_batch_at_hand(spark, tmp_path, monkeypatch):
+    read_back = []
+
+    def closes(trades, compute=prices.closes_from_trades):
+        read_back.append(any("/trades/" in path for path in trades.inputFiles()))
+        return compute(trades)
+
+    monkeypatch.setattr(prices, "closes_from_trades", closes)
+    ddl = "tick_id bigint, symbol string, ts timestamp, price double, size bigint, venue string, received_at timestamp"
+    folders = f"{tmp_path}/trades", f"{tmp_path}/closes"
+    found = lambda: sorted(tuple(r) for r in spark.read.parquet(folders[1]).select("symbol", "close", "n_trades", "volume").collect())
+
+    ticks.apply_batch(spark.createDataFrame([(1, "A", D0, None, 5, "X", D0), (2, "A", D0, 0.0, 5, "X", D0)], ddl), *folders)
+    assert not os.path.exists(folders[0]) and not read_back  # no usable trade, nothing stored
+    first = [(1, "A", D0, 10.0, None, "X", D0), (1, "A", D0, 10.0, None, "X", D0 + timedelta(hours=1)),
+             (1, "A", D0, 11.0, 4, "X", D0), (2, "B", D0, 5.0, None, None, D0), (3, "B", None, 6.0, 1, "X", D0)]
+    ticks.apply_batch(spark.createDataFrame(first, ddl), *folders)
+    assert read_back == [False] and found() == [("A", 11.0, 2, 4), ("B", 5.0, 1, 0)]
+    ticks.apply_batch(spark.createDataFrame([first[1], (4, "A", D0, 12.0, 1, "X", D0)], ddl), *folders)
+    assert read_back == [False, True] and found() == [("A", 12.0, 3, 5), ("B", 5.0, 1, 0)]
+
+
 def test_stream_ingest_restart_reads_only_new_messages(spark):
     src = tempfile.mkdtemp()
     out = tempfile.mkdtemp()
