op5_near_dedup: move texts instead of their hashes, and name only linked texts

Symptom: The data shuffled grew faster than the corpus: five times the documents needed eight times the shuffle.
Evidence: On 0.51 GB, 303 of 656 MB shuffled were lists of 8-byte shingle hashes, which take more room than their texts and do not compress; a seventh of the lists sent to the join with the families belonged to texts of no family. Three more shuffles carried a row for every text, only to name the few linked ones.
Fix: Texts are shuffled, and their shingles made where they are compared. The filter before that join reads two bits a text instead of one and gets only the row keys. Texts without a copy or link are dropped before components are named.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 444 -> 431 s, shuffle 0.62 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6021 -> 2010 s, shuffle 19.94 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 15.77 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 0.6 GB of input CPU 1007 -> 526 s, shuffle 2.79 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.71 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 170 -> 143 MB.

@@ -64,10 +64,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = _confirmed(docs, nodes, families, width, percent)
     joined = connected_components(links)
 
-    of_node = written(nodes.select("node", "first_id", "n_docs", "best").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")), "nodes")
-    smallest = of_node.where("component <> node or n_docs > 1").select("component").union(joined.select("component")).distinct()
-    smallest = written(of_node.join(smallest, "component").groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("best").alias("best")), "smallest-ids")
-    named = written(of_node.drop("best").join(smallest, "component").select("node", "component_id", F.col("best.key").alias("kept_key")), "components")
+    of_node = nodes.select("node", "first_id", "n_docs", "best").join(joined, "node", "left").where("component is not null or n_docs > 1")
+    of_node = written(of_node.withColumn("component", F.coalesce("component", "node")), "nodes")
+    smallest = of_node.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("best").alias("best"))
+    named = written(of_node.select("node", "component").join(smallest, "component").select("node", "component_id", F.col("best.key").alias("kept_key")), "components")
     found = signed.join(named, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
     kept_key = F.when(F.col("n_shingles") > 0, F.coalesce("kept_key", "_row")).otherwise(F.col("_row"))
@@ -185,30 +185,16 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: in
     members = families.join(sizes, "component").join(nodes.select("node", "_row"), "node").select("_row", "node", F.col("component").alias("family"), "size")
 
     members = written(members, "family-members")
-    marks, bits = _marks(members)
-    sent = docs.sparkSession.sparkContext.broadcast(marks)
-
-    def sets(batch: Batch) -> Batch | None:
-        place = batch.column("_row").to_numpy().view(np.uint64) % np.uint64(bits)
-        likely = batch.filter(pa.array((sent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0))
-        out = []
-        for found in words(likely.column("text"), lower=True):
-            text, hashes = _shingles(found, width)
-            edges = np.searchsorted(text, np.arange(len(found) + 1))
-            out += [hashes[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-        return pa.record_batch([likely.column("_row"), pa.array(out, pa.binary())], names=["_row", "shingles"])
-
-    shingles = map_batches(docs.select("_row", "text"), sets, "_row long, shingles binary")
-    known = written(shingles.join(members, "_row"), "family-shingles")
+    known = written(_marked(docs.select("_row", "text"), members).join(members, "_row"), "family-texts")
     known = known.withColumns({"blocks": F.ceil(F.col("size") / BLOCK), "dice": F.pmod(F.xxhash64("node"), F.lit(1 << 30))})
     in_block = known.withColumns({"block": F.pmod("dice", "blocks"), "chunk": F.lit(0).cast("long")})
     chance = F.xxhash64("node", F.lit(1)) / F.lit(2.0**64) + 0.5
     hub = (F.col("blocks") > 1) & (chance < HUBS / F.col("size"))
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = ["family", "block", "chunk", "node", "shingles", "label", "probe"]
+    columns = ["family", "block", "chunk", "node", "text", "label", "probe"]
     rows = in_block.withColumns({"label": F.col("node"), "probe": F.col("blocks") == 1}).select(columns).unionByName(
         known.where(hub).withColumns({"block": everywhere, "chunk": F.lit(0).cast("long"), "label": F.col("node"), "probe": F.lit(True)}).select(columns))
-    first = written(_compare(rows, percent), "links")
+    first = written(_compare(rows, width, percent), "links")
 
     if known.where("blocks > 1").isEmpty():
         return first
@@ -223,18 +209,36 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: in
     each_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
     rows = large.withColumns({"block": F.pmod("dice", "blocks"), "probe": F.lit(False)}).withColumn("chunk", each_chunk).select(columns).unionByName(
         large.where("label <> largest").withColumns({"chunk": F.pmod(F.shiftright("dice", 10), "chunks"), "probe": F.lit(True)}).withColumn("block", everywhere).select(columns))
-    return first.unionByName(_compare(rows, percent))
+    return first.unionByName(_compare(rows, width, percent))
+
+
+def _marked(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are not among ``members``.
+
+    It spares their texts the way to the join behind it, which decides.
+    """
+    marks, bits = _marks(members)
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def likely(rows: pa.Array) -> pa.Array:
+        row = rows.to_numpy().view(np.uint64)
+        found = np.ones(len(row), dtype=bool)
+        for place in (row % np.uint64(bits), (row >> np.uint64(34)) % np.uint64(bits)):
+            found &= (sent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        return pa.array(found)
+
+    return docs.where(F.arrow_udf(likely, "boolean", F.ArrowUDFType.SCALAR)("_row"))
 
 
 def _marks(members: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit for the hash of every member's row, and the number of bits.
+    """Two bits for the hash of every member's row, from its low and its high end, and the number of bits.
 
-    There are about 16 bits a member and at most 2**30. It spares most other documents the way
-    to the join behind it, which decides.
+    There are about 16 bits a member and at most 2**30.
     """
     bits = int(np.clip(1 << int(np.ceil(np.log2(16 * members.count() + 1))), 1 << 15, 1 << 30))
-    place = F.pmod("_row", F.lit(bits)).cast("long") + 1  # as for unsigned numbers, bits being a power of two
-    slices = members.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("slice")).agg(
+    ends = F.array("_row", F.shiftrightunsigned("_row", 34))
+    place = F.pmod("end", F.lit(bits)).cast("long") + 1  # as for unsigned numbers, bits being a power of two
+    slices = members.select(F.explode(ends).alias("end")).select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("slice")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     marks = np.zeros(bits // 8, dtype=np.uint8)
     for row in slices.collect():
@@ -242,7 +246,7 @@ def _marks(members: DataFrame) -> tuple[np.ndarray, int]:
     return marks, bits
 
 
-def _compare(rows: DataFrame, percent: int) -> DataFrame:
+def _compare(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Links of each probe to the rows that share its family, block and chunk.
 
     Rows of one label are known to be connected, so one link to a label is enough.
@@ -251,8 +255,9 @@ def _compare(rows: DataFrame, percent: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         probe = table.column("probe").to_numpy()
         node, label = table.column("node").to_numpy(), table.column("label").to_numpy()
-        flat = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint64)
-        sizes = np.array([len(s.as_py()) // 8 for s in table.column("shingles")])
+        sets = [(len(found), *_shingles(found, width)) for found in words(table.column("text"), lower=True)]
+        flat = np.concatenate([hashes for _, _, hashes in sets])
+        sizes = np.concatenate([np.bincount(text, minlength=n) for n, text, _ in sets])
         edges = np.concatenate(([0], np.cumsum(sizes)))
         values, numbers = np.unique(flat, return_inverse=True)
         a, b = [], []

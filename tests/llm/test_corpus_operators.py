@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import (byte_bpe, exact_dedup, fingerprints, line_dedup, mixing, near_dedup, personal_data,
                             pretokens, sequence_tagger, substring_dedup, token_counts, toxicity)
@@ -144,6 +145,14 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(k[0], len(sets[k]), c) for k, c in component.items()}
 
 
+def test_few_texts_without_shared_keys_are_moved(spark):
+    """All members pass, negative hashes too, and few others; their texts stay as they are."""
+    rows = spark.range(40_000).select(F.xxhash64("id").alias("_row"), F.concat(F.lit("text "), "id").alias("text"), "id")
+    found = near_dedup._marked(rows, rows.where("id < 4000").select("_row")).collect()
+    assert sum(r.id < 4000 for r in found) == 4000 and len(found) < 4000 + 0.02 * 36_000
+    assert all(r.text == f"text {r.id}" for r in found)
+
+
 def test_one_row_stays_of_near_duplicates(spark):
     """Also where ids repeat or are null; a text goes only for its own copies."""
     a, b, c, d = (" ".join(f"{name}{k}" for k in range(60)) for name in "abcd")
