op5_near_dedup: split families that only common phrases hold together

Symptom: Comparing texts of one large family takes work that grows with the square of their number.
Evidence: On 0.51 GB, 4,599 texts with common phrases formed one family, though hardly any two of them are near copies. Each was sent to nine groups to meet nearly all others, and the second comparison took 12 task seconds; with more documents such families grow, and so does the number of groups.
Fix: Families that need more than eight groups are first split by the rare shingles that texts have in common. Two texts that are similar enough always share one of these, so no link is lost. Components found by the first comparison are used again instead of being worked out anew.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 444 -> 431 s, shuffle 0.62 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.56 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6021 -> 2010 s, shuffle 19.94 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 15.77 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 0.6 GB of input CPU 1007 -> 526 s, shuffle 2.79 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.71 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 170 -> 143 MB.

@@ -11,8 +11,10 @@ Documents that share keys, directly or through others, form a family, in which l
 confirmed on full shingle sets. Families of up to ``BLOCK`` different texts are compared in
 full. Larger ones are cut into blocks. First a few texts of the family, its hubs, meet every
 block, which joins most texts to one component. Then the texts outside the largest component
-meet every block. Two texts that never met are in one component already, so no link that
-could change the result is left out, and no task holds more than two blocks.
+meet every block. Where they are many, the family hangs together by common phrases, and is
+first split into parts by rare shingles. Two texts that never met are in one component already
+or too different, so no link that could change the result is left out, and no task holds more
+than two blocks.
 
 Texts with equal shingle sets are one node from the start, and keys are combined in each task
 before the shuffle, so a group of copies costs what one text costs.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import Batch, map_batches, with_row_key
@@ -36,6 +38,7 @@ CHUNKS, CHUNK = 10, 5
 SYMBOLS = CHUNKS * CHUNK
 BLOCK = 512
 HUBS = 64
+WIDE = 8  # sending a text to so many groups moves more than its shingles would
 _FACTORS = mix(np.arange(SYMBOLS, dtype=np.uint64), seed=31) | np.uint64(1)
 
 
@@ -200,16 +203,57 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, families: DataFrame, width: in
         return first
 
     # What is left: texts of large families that are not yet in the family's largest component.
-    large = known.where("blocks > 1")
     labels = connected_components(first)
-    large = large.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    counts = large.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    large = written(large.join(largest, "family").withColumn("chunks", F.ceil((F.col("all") - F.col("most")) / BLOCK)).where("chunks > 0"), "large-families")
+    large = known.where("blocks > 1").join(labels, "node", "left").select("node", "family", "text", "dice", F.coalesce("component", "node").alias("label"))
+    large = written(_unfinished(large), "large-families")
+    wide = large.where(F.col("chunks") > WIDE)
+    if not wide.isEmpty():
+        parts = _parts(wide, width, percent).withColumnRenamed("component", "family")
+        parts = _unfinished(wide.select("node", "text", "dice", "label").join(parts, "node"))
+        large = large.where(F.col("chunks") <= WIDE).unionByName(written(parts, "family-parts"))
     each_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
     rows = large.withColumns({"block": F.pmod("dice", "blocks"), "probe": F.lit(False)}).withColumn("chunk", each_chunk).select(columns).unionByName(
         large.where("label <> largest").withColumns({"chunk": F.pmod(F.shiftright("dice", 10), "chunks"), "probe": F.lit(True)}).withColumn("block", everywhere).select(columns))
-    return first.unionByName(_compare(rows, width, percent))
+    return labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_compare(rows, width, percent))
+
+
+def _unfinished(texts: DataFrame) -> DataFrame:
+    """``texts`` of families that are not one component yet, with the label of the largest one.
+
+    blocks and chunks are numbers of groups, of all texts of the family and of those outside that component.
+    """
+    counts = texts.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    groups = lambda n: F.ceil(n / BLOCK)
+    largest = largest.select("family", "largest", groups(F.col("all")).alias("blocks"), groups(F.col("all") - F.col("most")).alias("chunks"))
+    return texts.join(largest.where("chunks > 0"), "family")
+
+
+def _parts(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) of smaller families, which keep together all texts that are similar enough.
+
+    Shingles link the texts that have them, so some of the nodes are shingles.
+
+    Such texts share at least ``percent`` of the shingles of either. If each leaves out its most
+    frequent shingles, one fewer than that, the rarest that they share is left in both. Texts
+    that have only common phrases in common share none of the rest and part.
+    """
+
+    def shingles(batch: Batch) -> Batch:
+        family, node = batch.column("family").to_numpy().view(np.uint64), batch.column("node").to_numpy()
+        keys, nodes, least = [], [], []
+        for found in words(batch.column("text"), lower=True):
+            text, hashes = _shingles(found, width)
+            keys.append(mix(hashes ^ mix(family[found.row + text], seed=8)).view(np.int64))
+            nodes.append(node[found.row + text])
+            least.append((percent * np.bincount(text)[text] + 99) // 100)
+        return pa.record_batch([np.concatenate(x) for x in (keys, nodes, least)], names=["key", "node", "least"])
+
+    every = written(map_batches(texts.select("family", "node", "text"), shingles, "key long, node long, least long"), "family-shingles")
+    shared = every.join(every.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "key")
+    common_first = Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("key"))
+    rare = shared.withColumn("place", F.row_number().over(common_first)).where("place >= least")
+    return connected_components(rare.select(F.col("key").alias("a"), F.col("node").alias("b")))
 
 
 def _marked(docs: DataFrame, members: DataFrame) -> DataFrame:

@@ -145,6 +145,25 @@ def test_near_duplicates(docs, monkeypatch, block):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(k[0], len(sets[k]), c) for k, c in component.items()}
 
 
+def test_texts_with_common_phrases_do_not_all_meet(spark, monkeypatch):
+    """Their comparisons follow their number, not its square; near copies among them are found."""
+    met = []
+
+    def compare(rows, *rest, own=near_dedup._compare):
+        met.append(rows.count())
+        return own(rows, *rest)
+
+    monkeypatch.setattr(near_dedup, "_compare", compare)
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    monkeypatch.setattr(near_dedup, "HUBS", 4)
+    phrase = " ".join(f"common{k}" for k in range(60))
+    texts = [f"{phrase} " + " ".join(f"own{n}x{k}" for k in range(25)) for n in range(150)]
+    rows = [*enumerate(texts), *((200 + n, f"{texts[n]} end") for n in range(0, 150, 10)), (None, texts[3]), (4, texts[4]), (400, None), (401, "")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter((k, k - 200 if k and 200 <= k < 400 else 3 if k is None else k) for k, _ in rows)
+    assert len(met) == 2 and met[1] < 2 * len(rows)
+
+
 def test_few_texts_without_shared_keys_are_moved(spark):
     """All members pass, negative hashes too, and few others; their texts stay as they are."""
     rows = spark.range(40_000).select(F.xxhash64("id").alias("_row"), F.concat(F.lit("text "), "id").alias("text"), "id")
